@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +81,71 @@ class ClusterModel:
         return [{"cluster": j, "centroid": list(c)} for j, c in enumerate(self.centroids)]
 
 
+@dataclass
+class ScaledInput:
+    """Persisted ``scaled`` vectors of a feature set, with the scaling that produced them."""
+
+    vectors: DataFrame
+    scaling: Scaling
+    names: list[str]
+
+    def release(self) -> None:
+        self.vectors.unpersist()
+
+
+def prepare_features(
+    df: DataFrame,
+    features: Sequence[str | Column],
+    *,
+    center: bool = True,
+    scale: bool = False,
+    names: Sequence[str] | None = None,
+) -> ScaledInput:
+    """Assemble, fit the scaler once and persist the scaled vectors for any number of fits."""
+    cols = list(features)
+    vec = vector_column(df, cols, "features").select("features")
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=center, withStd=scale).fit(vec)
+    d = len(cols)
+    means = [float(x) for x in scaler.mean.toArray()] if center else [0.0] * d
+    scales = [float(x) for x in scaler.std.toArray()] if scale else [1.0] * d
+    scaled = scaler.transform(vec).select("scaled").persist(StorageLevel.MEMORY_AND_DISK)
+    feature_names = list(names) if names else [f if isinstance(f, str) else f"f{i}" for i, f in enumerate(cols)]
+    return ScaledInput(vectors=scaled, scaling=Scaling(means=means, scales=scales), names=feature_names)
+
+
+def train_kmeans(
+    prepared: ScaledInput,
+    k: int,
+    *,
+    seed: int = DEFAULT_SEED,
+    max_iter: int = 20,
+    tol: float = 1e-4,
+) -> ClusterModel:
+    """MLlib k-means on prepared vectors, renumbered by sorted centroid.
+
+    k-means|| can return fewer than k centres when a few far outliers dominate
+    its sampling. Then the start is retried, deterministically from the seed,
+    with more initialisation steps and finally random distinct rows; fewer than k
+    centres remain only when the data has fewer than k distinct points.
+    """
+    attempts = [("k-means||", 2, seed), ("k-means||", 8, seed + 1), ("random", 2, seed + 2), ("random", 2, seed + 3)]
+    best: list[list[float]] = []
+    for mode, steps, s in attempts:
+        km = KMeans(
+            k=k, seed=s, maxIter=max_iter, tol=tol, initMode=mode, initSteps=steps, featuresCol="scaled",
+            predictionCol="p",
+        )
+        centres = sorted([float(x) for x in c] for c in km.fit(prepared.vectors).clusterCenters())
+        if len(centres) > len(best):
+            best = centres
+        if len(best) >= k:
+            break
+        distinct = prepared.vectors.select(vector_to_array("scaled").alias("v")).distinct().limit(k).count()
+        if len(best) >= distinct:
+            break
+    return ClusterModel(features=prepared.names, scaling=prepared.scaling, centroids=best, seed=seed)
+
+
 def fit_kmeans(
     df: DataFrame,
     features: Sequence[str | Column],
@@ -92,30 +158,12 @@ def fit_kmeans(
     scale: bool = False,
     names: Sequence[str] | None = None,
 ) -> ClusterModel:
-    """Fit Euclidean k-means with MLlib on centred (optionally standardised) features.
-
-    The input is persisted for the iterations and released afterwards. With fewer
-    than ``k`` distinct points MLlib returns fewer centroids, and so does this.
-    """
-    cols = list(features)
-    vec = vector_column(df, cols, "features").select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit Euclidean k-means with MLlib on centred (optionally standardised) features."""
+    prepared = prepare_features(df, features, center=center, scale=scale, names=names)
     try:
-        scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=center, withStd=scale).fit(vec)
-        d = len(cols)
-        means = [float(x) for x in scaler.mean.toArray()] if center else [0.0] * d
-        scales = [float(x) for x in scaler.std.toArray()] if scale else [1.0] * d
-        scaling = Scaling(means=means, scales=scales)
-        scaled = scaler.transform(vec).select("scaled").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="scaled", predictionCol="p")
-            fitted = km.fit(scaled)
-            centres = sorted([float(x) for x in c] for c in fitted.clusterCenters())
-        finally:
-            scaled.unpersist()
+        return train_kmeans(prepared, k, seed=seed, max_iter=max_iter, tol=tol)
     finally:
-        vec.unpersist()
-    feature_names = list(names) if names else [f if isinstance(f, str) else f"f{i}" for i, f in enumerate(cols)]
-    return ClusterModel(features=feature_names, scaling=scaling, centroids=centres, seed=seed)
+        prepared.release()
 
 
 def cluster_summary(df: DataFrame, model: ClusterModel, features: Sequence[str | Column] | None = None) -> DataFrame:
