@@ -36,10 +36,16 @@ class Scaling:
     means: list[float]
     scales: list[float]
 
-    def apply(self, values: Sequence[Column]) -> list[Column]:
+    def apply_sql(self, values: Sequence[str]) -> list[str]:
+        """SQL text of ``(x - mean) / scale`` per feature; a zero scale gives 0."""
         out = []
         for v, m, s in zip(values, self.means, self.scales, strict=True):
-            out.append(F.lit(0.0) if s == 0.0 else (v.cast("double") - F.lit(m)) / F.lit(s))
+            if s == 0.0:
+                out.append("CAST(0 AS DOUBLE)")
+            elif s == 1.0:
+                out.append(f"(({v}) - ({float(m)!r}D))" if "e" not in repr(float(m)) else f"(({v}) - ({float(m)!r}))")
+            else:
+                out.append(f"((({v}) - ({float(m)!r})) / ({float(s)!r}))")
         return out
 
 

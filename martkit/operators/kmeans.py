@@ -30,20 +30,47 @@ def _cols(features: Sequence[str | Column]) -> list[Column]:
     return [(F.col(f) if isinstance(f, str) else f).cast("double") for f in features]
 
 
-def squared_distance(values: Sequence[Column], centroid: Sequence[float]) -> Column:
-    total = None
-    for v, c in zip(values, centroid, strict=True):
-        term = (v - F.lit(float(c))) * (v - F.lit(float(c)))
-        total = term if total is None else total + term
-    return total
+def num(x: float) -> str:
+    """A double literal in Spark SQL text."""
+    text = repr(float(x))
+    return f"({text})" if "e" in text or "inf" in text or "nan" in text else f"({text}D)"
 
 
-def nearest(values: Sequence[Column], centroids: Sequence[Sequence[float]]) -> Column:
-    """``struct(d, c)``: squared distance to and index of the nearest centroid, ties to the lowest index."""
-    options = [
-        F.struct(squared_distance(values, c).alias("d"), F.lit(j).alias("c")) for j, c in enumerate(centroids)
-    ]
-    return options[0] if len(options) == 1 else F.least(*options)
+def feature_sql(features: Sequence[str]) -> list[str]:
+    """SQL text for features given by column name or as SQL expressions such as ``embedding[3]``."""
+    return [f"CAST(`{f}` AS DOUBLE)" if f.isidentifier() else f"CAST({f} AS DOUBLE)" for f in features]
+
+
+def squared_distance_sql(values: Sequence[str], centroid: Sequence[float]) -> str:
+    return " + ".join(f"(({v}) - {num(c)}) * (({v}) - {num(c)})" for v, c in zip(values, centroid, strict=True))
+
+
+def nearest_sql(values: Sequence[str], centroids: Sequence[Sequence[float]]) -> str:
+    options = [f"named_struct('d', {squared_distance_sql(values, c)}, 'c', {j})" for j, c in enumerate(centroids)]
+    return options[0] if len(options) == 1 else f"least({', '.join(options)})"
+
+
+def _nearest_param_sql(values: Sequence[str], k: int, offset: int, param: str = "_cents") -> str:
+    """Nearest of ``k`` centroids stored flat in the array column ``param`` from ``offset`` on.
+
+    Reading centroids from a column instead of literals keeps the generated code
+    identical between rounds, so it is compiled once rather than every round.
+    """
+    d = len(values)
+    options = []
+    for j in range(k):
+        terms = [f"(({v}) - {param}[{offset + j * d + i}]) * (({v}) - {param}[{offset + j * d + i}])" for i, v in enumerate(values)]
+        options.append(f"named_struct('d', {' + '.join(terms)}, 'c', {j})")
+    return options[0] if len(options) == 1 else f"least({', '.join(options)})"
+
+
+def nearest(values: Sequence[str], centroids: Sequence[Sequence[float]]) -> Column:
+    """``struct(d, c)``: squared distance to and index of the nearest centroid, ties to the lowest index.
+
+    ``values`` are SQL expressions; the whole expression is generated as one SQL
+    text and parsed once in the JVM, instead of thousands of small Column calls.
+    """
+    return F.expr(nearest_sql(values, centroids))
 
 
 @dataclass
@@ -60,18 +87,19 @@ class ClusterModel:
     def k(self) -> int:
         return len(self.centroids)
 
-    def scaled(self, df: DataFrame, features: Sequence[str | Column] | None = None) -> list[Column]:
-        return self.scaling.apply(_cols(features or self.features))
+    def scaled(self, features: Sequence[str] | None = None) -> list[str]:
+        """SQL expressions of the features in the fitted (centred, scaled) space."""
+        return self.scaling.apply_sql(feature_sql(features or self.features))
 
     def assign(
         self,
         df: DataFrame,
-        features: Sequence[str | Column] | None = None,
+        features: Sequence[str] | None = None,
         prediction: str = "prediction",
         distance: str | None = None,
     ) -> DataFrame:
         """Add the nearest centroid's number (and optionally the squared distance to it)."""
-        best = nearest(self.scaled(df, features), self.centroids)
+        best = nearest(self.scaled(features), self.centroids)
         out = df.withColumn("_best", best).withColumn(prediction, F.col("_best.c").cast("int"))
         if distance:
             out = out.withColumn(distance, F.col("_best.d"))
@@ -166,7 +194,7 @@ def fit_kmeans(
         prepared.release()
 
 
-def cluster_summary(df: DataFrame, model: ClusterModel, features: Sequence[str | Column] | None = None) -> DataFrame:
+def cluster_summary(df: DataFrame, model: ClusterModel, features: Sequence[str] | None = None) -> DataFrame:
     """One row per cluster: ``cluster, centroid, size, cost`` (zero-size clusters included)."""
     scored = model.assign(df, features, prediction="cluster", distance="_d")
     stats = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.sum("_d").alias("cost"))
@@ -185,16 +213,52 @@ def cluster_summary(df: DataFrame, model: ClusterModel, features: Sequence[str |
     )
 
 
-def sse_by_k(df: DataFrame, values: Sequence[Column], centroids_by_k: dict[int, list[list[float]]]) -> dict[int, float]:
+def sse_by_k(df: DataFrame, values: Sequence[str], centroids_by_k: dict[int, list[list[float]]]) -> dict[int, float]:
     """Sum of squared distances to the nearest centroid, for several centroid sets in one pass."""
     aggs = [F.sum(nearest(values, cs)["d"]).alias(f"k{k}") for k, cs in centroids_by_k.items()]
     row = df.agg(*aggs).collect()[0]
     return {k: float(row[f"k{k}"] or 0.0) for k in centroids_by_k}
 
 
+def _lloyd_partials(names: list[str], centroid_sets: dict[int, list[list[float]]]):
+    """Per-partition kernel: assign rows to their nearest centroid and emit per-cluster sums.
+
+    Distances add the squared differences dimension by dimension, in the same
+    order as the SQL expressions, and ``argmin`` breaks ties toward the lowest
+    cluster. Output is at most one row per (k, cluster) per batch.
+    """
+    import numpy as np
+    import pandas as pd
+
+    sets = {k: np.asarray(c, dtype="float64") for k, c in centroid_sets.items()}
+
+    def kernel(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[names].to_numpy(dtype="float64")
+            out = []
+            for k, cs in sets.items():
+                dist = np.zeros((x.shape[0], cs.shape[0]))
+                for i in range(x.shape[1]):
+                    diff = x[:, i : i + 1] - cs[None, :, i]
+                    dist += diff * diff
+                label = dist.argmin(axis=1)
+                counts = np.bincount(label, minlength=cs.shape[0])
+                sums = np.stack([np.bincount(label, weights=x[:, i], minlength=cs.shape[0]) for i in range(x.shape[1])], 1)
+                used = np.nonzero(counts)[0]
+                frame = pd.DataFrame({"k": k, "c": used.astype("int32"), "n": counts[used].astype("int64")})
+                for i, n in enumerate(names):
+                    frame[n] = sums[used, i]
+                out.append(frame)
+            yield pd.concat(out, ignore_index=True)
+
+    return kernel
+
+
 def lloyd_first_k(
     df: DataFrame,
-    features: Sequence[str | Column],
+    features: Sequence[str],
     id_col: str,
     ks: Sequence[int],
     rounds: int = 10,
@@ -206,26 +270,28 @@ def lloyd_first_k(
     Each round assigns every row to its nearest centroid (ties to the lowest) and
     moves each centroid to the mean of its rows, rounded as
     ``floor(x * 10^decimals + 0.5) / 10^decimals``; a cluster without rows keeps
-    its centroid. All k share one pass per round: each row emits one
-    ``(k, cluster)`` tag per k and one aggregation updates every centroid set.
+    its centroid. A round is one pass: a vectorised per-partition kernel emits
+    per-cluster partial sums for every k, and a small aggregation combines them,
+    as MLlib's own k-means does; the centroids (k x d numbers) are the only state
+    that returns to the driver.
     """
-    values = _cols(features)
-    names = [f"_f{i}" for i in range(len(values))]
-    base = df.select(F.col(id_col), *[v.alias(n) for v, n in zip(values, names, strict=True)])
+    values = feature_sql(features)
+    d = len(values)
+    names = [f"_f{i}" for i in range(d)]
+    base = df.select(F.col(id_col), *[F.expr(v).alias(n) for v, n in zip(values, names, strict=True)])
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         start = collect_bounded(base.orderBy(id_col).limit(max(ks)), max(ks), "starting centroids")
         cents = {k: [[float(r[n]) for n in names] for r in start[:k]] for k in ks}
-        cols = [F.col(n) for n in names]
+        schema = "k int, c int, n long, " + ", ".join(f"{n} double" for n in names)
         scale = float(10**decimals)
+        points = base.select(*names)
         for _ in range(rounds):
-            tags = F.array(*[F.struct(F.lit(k).alias("k"), nearest(cols, cents[k])["c"].alias("c")) for k in ks])
-            tagged = base.select(F.explode(tags).alias("_t"), *cols)
-            means = tagged.groupBy(F.col("_t.k").alias("k"), F.col("_t.c").alias("c")).agg(
-                *[(F.floor(F.avg(n) * scale + 0.5) / scale).alias(n) for n in names]
+            partials = points.mapInPandas(_lloyd_partials(names, cents), schema)
+            means = partials.groupBy("k", "c").agg(
+                *[(F.floor(F.sum(n) / F.sum("n") * scale + 0.5) / scale).alias(n) for n in names]
             )
-            rows = collect_bounded(means, sum(ks), "centroid updates")
-            for r in rows:
+            for r in collect_bounded(means, sum(ks), "centroid updates"):
                 cents[r["k"]][r["c"]] = [float(r[n]) for n in names]
         return cents
     finally:

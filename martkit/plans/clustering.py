@@ -15,6 +15,7 @@ from martkit.operators.kmeans import (
     DEFAULT_SEED,
     ClusterModel,
     cluster_summary,
+    feature_sql,
     fit_kmeans,
     lloyd_first_k,
     nearest,
@@ -111,7 +112,7 @@ def kmeans_first_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-start k-means on the uncentred mart: four smallest ids, ten rounds, exact to check."""
     rows = load_mart(spark, data_dir).rows
     cents = lloyd_first_k(rows, MART_FEATURES, "id", ks=[4], rounds=10)[4]
-    best = nearest([F.col(c).cast("double") for c in MART_FEATURES], cents)
+    best = nearest(feature_sql(MART_FEATURES), cents)
     return rows.select("id", best["c"].cast("int").alias("prediction"), best["d"].alias("distance_sq"))
 
 
@@ -119,7 +120,7 @@ def elbow_first_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = load_mart(spark, data_dir).rows.persist(StorageLevel.MEMORY_AND_DISK)
     ks = list(range(2, 11))
     cents = lloyd_first_k(rows, MART_FEATURES, "id", ks=ks, rounds=10)
-    sse = sse_by_k(rows, [F.col(c).cast("double") for c in MART_FEATURES], cents)
+    sse = sse_by_k(rows, feature_sql(MART_FEATURES), cents)
     return spark.createDataFrame([(k, sse[k]) for k in ks], "k int, sse double")
 
 
@@ -139,7 +140,7 @@ def elbow_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
         models = {k: train_kmeans(prepared, k, max_iter=300) for k in ks}
     finally:
         prepared.release()
-    centred = models[ks[0]].scaled(rows)
+    centred = models[ks[0]].scaled()
     sse = sse_by_k(rows, centred, {k: m.centroids for k, m in models.items()})
     rows.unpersist()
     return spark.createDataFrame([(k, sse[k]) for k in ks], "k int, sse double")
@@ -163,8 +164,8 @@ def kmeans_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, d = embedding_rows(read_table(spark, data_dir, "embeddings"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     features = [F.col("embedding")[i] for i in range(d)]
-    model = fit_kmeans(rows, features, 10, center=False, names=[f"e{i}" for i in range(d)])
-    return model.assign(rows, features).select("vec_id", "prediction")
+    model = fit_kmeans(rows, features, 10, center=False, names=[f"embedding[{i}]" for i in range(d)])
+    return model.assign(rows).select("vec_id", "prediction")
 
 
 def published_centroids(published: DataFrame) -> dict[int, list[float]]:
@@ -178,7 +179,7 @@ def published_centroids(published: DataFrame) -> dict[int, list[float]]:
 def assign_to_centroids(rows: DataFrame, centroids: dict[int, list[float]]) -> DataFrame:
     """Nearest published centroid (ties to the smallest label) and the squared distance to it."""
     labels = sorted(centroids)
-    best = nearest([F.col(c).cast("double") for c in MART_FEATURES], [centroids[p] for p in labels])
+    best = nearest(feature_sql(MART_FEATURES), [centroids[p] for p in labels])
     label_of = F.element_at(F.array(*[F.lit(p) for p in labels]), best["c"] + 1)
     return rows.withColumn("_b", best).select(
         "*", label_of.cast("int").alias("prediction"), F.col("_b.d").alias("distance_sq")

@@ -231,3 +231,10 @@ __all__ = [
     "read_ingest_file",
     "rescore_changed_products",
 ]
+
+
+def ingest_file_rows(file_rows: DataFrame) -> DataFrame:
+    """Ingest-file rows with the file's declared types (text columns read from CSV become numbers)."""
+    from martkit.schemas import INGEST_FILE
+
+    return conform_schema(file_rows, INGEST_FILE, not_null=RAW_KEY)

@@ -160,3 +160,16 @@ def quarantine_invalid_products(raw: DataFrame, folder: str) -> tuple[KeyedTable
 def quarantine_invalid_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, rules = quarantine_invalid_products(_raw(spark, data_dir), run_folder(spark, "quarantine"))
     return rules
+
+
+def csv_stage_roundtrip(raw: DataFrame, folder: str, parts: int | None = None) -> DataFrame:
+    """Write rows as a folder of headed CSV parts and read every part back with the raw types."""
+    from martkit.sources.files import csv_sink, dataset_scan
+
+    path = csv_sink(raw.select(*RAW_PRODUCTS.fieldNames()), f"{folder}/raw_csv", parts=parts)
+    return dataset_scan(raw.sparkSession, path, RAW_PRODUCTS)
+
+
+def csv_stage_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    parts = max(2, spark.sparkContext.defaultParallelism)
+    return csv_stage_roundtrip(_raw(spark, data_dir), run_folder(spark, "csv_stage"), parts=parts)
