@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.sizing import collect_bounded
+from martkit.session import workspace
 
 # Header names of the ingest file as exported: a blank index header and a hyphenated score.
 INGEST_HEADER_RENAMES = {"_c0": "id", "nutrition-score-fr_100g": "nutrition_score_fr_100g"}
@@ -51,15 +52,20 @@ def dense_row_index(
     no single task sees more than its range. Each row's position in its partition
     comes from ``monotonically_increasing_id`` (partition index in the high bits);
     a one-row-per-partition table of counts gives every partition its offset.
+
+    The range bounds come from sampling that is seeded per execution, so the
+    tagged rows are checkpointed once to the shared checkpoint folder; counting
+    and numbering then read the same partitions, also after an executor loss.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    workspace(df.sparkSession)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     rows = collect_bounded(counts, max_rows=1_000_000, what="partition counts")
     offsets, running = {}, 0

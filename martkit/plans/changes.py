@@ -128,3 +128,56 @@ def stale_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reason = F.when(F.col("rid").isNull(), "missing").when(~same, "changed")
     return joined.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) over views named like the input tables.
+_RAW_LIST = ", ".join(RAW_COLUMNS)
+_DISTINCT_CTE = "changes AS (SELECT DISTINCT * FROM product_updates)"
+
+KEYED_UPSERT_SQL = f"""
+WITH {_DISTINCT_CTE},
+winners AS (SELECT {_RAW_LIST} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rk FROM changes) WHERE rk = 1)
+SELECT {_RAW_LIST} FROM raw_products WHERE id NOT IN (SELECT id FROM winners)
+UNION ALL SELECT * FROM winners
+"""
+
+STATE_AS_OF_SQL = f"""
+WITH {_DISTINCT_CTE},
+winners AS (SELECT {_RAW_LIST} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, seq DESC) AS rk FROM changes
+  WHERE updated_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00') WHERE rk = 1)
+SELECT {_RAW_LIST} FROM raw_products WHERE id NOT IN (SELECT id FROM winners)
+UNION ALL SELECT * FROM winners
+"""
+
+CHANGE_HISTORY_PER_PRODUCT_SQL = f"""
+WITH {_DISTINCT_CTE}
+SELECT id, count(*) AS changes, min(updated_at) AS first_update, max(updated_at) AS last_update,
+       count(*) FILTER (WHERE ingested_at > updated_at + INTERVAL 24 HOUR) AS late_changes
+FROM changes GROUP BY id
+"""
+
+HOT_PRODUCTS_SQL = f"""
+WITH {_DISTINCT_CTE},
+per_id AS (SELECT id, count(*) AS changes, count(*) / sum(count(*)) OVER () AS share FROM changes GROUP BY id)
+SELECT * FROM per_id WHERE share >= 0.01
+"""
+
+LATE_OVERWRITE_CONFLICTS_SQL = f"""
+WITH {_DISTINCT_CTE},
+delivered AS (SELECT id, seq, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rk FROM changes) WHERE rk = 1),
+made AS (SELECT id, seq, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, seq DESC) AS rk FROM changes) WHERE rk = 1)
+SELECT d.id, d.seq AS last_delivered_seq, m.seq AS latest_made_seq,
+       d.updated_at AS last_delivered_updated_at, m.updated_at AS latest_made_updated_at
+FROM delivered d JOIN made m USING (id) WHERE d.seq <> m.seq
+"""
+
+STALE_PREDICTIONS_SQL = """
+SELECT p.id, CASE WHEN r.id IS NULL THEN 'missing' ELSE 'changed' END AS reason
+FROM published_predictions p LEFT JOIN raw_products r ON p.id = r.id
+WHERE r.id IS NULL OR p.fat_g IS DISTINCT FROM r.fat_100g
+   OR p.carbohydrates_g IS DISTINCT FROM r.carbohydrates_100g OR p.proteins_g IS DISTINCT FROM r.proteins_100g
+"""

@@ -237,3 +237,45 @@ def cluster_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pairs = labelled.select("id", F.col("prediction").alias("new_prediction")).join(published, "id")
     return pairs.groupBy("old_prediction", "new_prediction").agg(F.count(F.lit(1)).alias("products"))
+
+
+# Reference SQL (DuckDB dialect) over views named like the input tables.
+_PUBLISHED_CENTROIDS_CTE = (
+    "centroids AS (SELECT prediction, "
+    + ", ".join(f"avg(CAST({c} AS DOUBLE)) AS c_{c}" for c in MART_FEATURES)
+    + " FROM published_predictions WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in MART_FEATURES)
+    + " GROUP BY prediction)"
+)
+
+PUBLISHED_CLUSTER_COST_SQL = (
+    f"WITH {_PUBLISHED_CENTROIDS_CTE}\nSELECT p.prediction, count(*) AS rows, sum("
+    + " + ".join(f"(CAST(p.{c} AS DOUBLE) - c_{c}) * (CAST(p.{c} AS DOUBLE) - c_{c})" for c in MART_FEATURES)
+    + ") AS sse\nFROM published_predictions p JOIN centroids USING (prediction)\nWHERE "
+    + " AND ".join(f"p.{c} IS NOT NULL" for c in MART_FEATURES)
+    + "\nGROUP BY p.prediction"
+)
+
+CLUSTER_PROFILE_SQL = """
+SELECT prediction, count(*) AS products, count(*) / sum(count(*)) OVER () AS share,
+       avg(CAST(fat_g AS DOUBLE)) AS avg_fat, avg(CAST(carbohydrates_g AS DOUBLE)) AS avg_carbohydrates,
+       avg(CAST(proteins_g AS DOUBLE)) AS avg_proteins, avg(CAST(nutrition_score AS DOUBLE)) AS avg_nutrition_score,
+       avg(CAST(fp_lan AS DOUBLE)) AS avg_lat, avg(CAST(fp_lon AS DOUBLE)) AS avg_lon
+FROM published_predictions GROUP BY prediction
+"""
+
+
+def _assign_sql() -> str:
+    from martkit.plans.mart import BUILD_MART_SQL
+
+    dist = " + ".join(f"(CAST(m.{c} AS DOUBLE) - c_{c}) * (CAST(m.{c} AS DOUBLE) - c_{c})" for c in MART_FEATURES)
+    return (
+        f"WITH mart AS ({BUILD_MART_SQL}),\n{_PUBLISHED_CENTROIDS_CTE},\n"
+        f"scored AS (SELECT m.id, c.prediction, {dist} AS distance_sq,\n"
+        "  row_number() OVER (PARTITION BY m.id ORDER BY " + dist + ", c.prediction) AS rk\n"
+        "  FROM mart m, centroids c)\n"
+        "SELECT id, prediction, distance_sq FROM scored WHERE rk = 1"
+    )
+
+
+ASSIGN_TO_PUBLISHED_CLUSTERS_SQL = _assign_sql()

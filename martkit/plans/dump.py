@@ -250,3 +250,126 @@ def tsv_dump_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "tsv_dump")
     path = tsv_sink(_dump(spark, data_dir), f"{run}/dump_tsv")
     return tsv_scan(spark, path, DUMP_USED)
+
+
+# Reference SQL (DuckDB dialect) over a view ``product_dump``.
+_OTHER_DUMP_COLUMNS = [c for c in PRODUCT_DUMP.fieldNames() if c not in ("code", "last_modified_t", "created_t")]
+
+_LATEST_CTE = (
+    "latest AS (SELECT * EXCLUDE (rk) FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in ["last_modified_t", "created_t", *_OTHER_DUMP_COLUMNS])
+    + ") AS rk FROM product_dump) WHERE rk = 1)"
+)
+
+DUMP_LATEST_VERSIONS_SQL = f"WITH {_LATEST_CTE}\nSELECT * FROM latest"
+
+CATEGORY_NUTRIENT_PROFILE_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT main_category, count(*) AS products,
+       avg(fat_100g) FILTER (WHERE NOT isnan(fat_100g)) AS avg_fat,
+       avg(carbohydrates_100g) FILTER (WHERE NOT isnan(carbohydrates_100g)) AS avg_carbohydrates,
+       avg(proteins_100g) FILTER (WHERE NOT isnan(proteins_100g)) AS avg_proteins,
+       avg(nutrition_score_fr_100g) FILTER (WHERE NOT isnan(nutrition_score_fr_100g)) AS avg_nutrition_score
+FROM latest GROUP BY 1
+"""
+
+PACKAGER_LOCATION_COUNTS_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT first_packaging_code_geo, count(*) AS products, count(DISTINCT emb_codes) AS packager_codes
+FROM latest GROUP BY 1
+"""
+
+PACKAGING_MATERIAL_COUNTS_SQL = rf"""
+WITH {_LATEST_CTE},
+pieces AS (SELECT code, unnest(string_split(packaging, ',')) AS piece FROM latest WHERE packaging IS NOT NULL),
+materials AS (SELECT code, nfc_normalize(lower(regexp_replace(piece, '^\s+|\s+$', '', 'g'))) AS material FROM pieces)
+SELECT material, count(DISTINCT code) AS products FROM materials WHERE length(material) > 0 GROUP BY 1
+"""
+
+DUPLICATE_CODES_REPORT_SQL = """
+WITH versions AS (SELECT *, count(*) AS n FROM product_dump GROUP BY ALL)
+SELECT code, sum(n) AS rows, count(*) AS versions, min(last_modified_t) AS first_modified,
+       max(last_modified_t) AS last_modified
+FROM versions GROUP BY code HAVING sum(n) > 1
+"""
+
+
+def _null_profile_sql(schema: T.StructType, table: str) -> str:
+    parts = []
+    for f in schema.fields:
+        nans = f"count(*) FILTER (WHERE isnan({f.name}))" if isinstance(f.dataType, T.DoubleType) else "0"
+        blanks = (
+            f"count(*) FILTER (WHERE regexp_full_match({f.name}, '[ \\t\\n\\r]*'))"
+            if isinstance(f.dataType, T.StringType)
+            else "0"
+        )
+        parts.append(
+            f"SELECT '{f.name}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {f.name} IS NULL) AS nulls, "
+            f"{nans} AS nans, {blanks} AS blanks FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+DUMP_NULL_PROFILE_SQL = _null_profile_sql(PRODUCT_DUMP, "product_dump")
+
+DENSE_ROW_INDEX_SQL = """
+SELECT row_number() OVER (ORDER BY code, last_modified_t, created_t) - 1 AS row_index, code, last_modified_t
+FROM product_dump
+"""
+
+PACKAGING_ALPHABETICAL_CODES_SQL = """
+SELECT lower(packaging) AS packaging,
+       CAST(row_number() OVER (ORDER BY lower(packaging)) - 1 AS INT) AS packaging_code, count(*) AS row_count
+FROM product_dump WHERE packaging IS NOT NULL GROUP BY 1
+UNION ALL
+SELECT NULL, -1, count(*) FROM product_dump WHERE packaging IS NULL HAVING count(*) > 0
+"""
+
+_DECIMAL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'"
+
+CLEAN_DUMP_SQL = f"""
+WITH modes AS (
+  SELECT (SELECT packaging FROM product_dump WHERE packaging IS NOT NULL
+          GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS pack,
+         (SELECT first_packaging_code_geo FROM product_dump WHERE first_packaging_code_geo IS NOT NULL
+          GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS geo),
+filled AS (
+  SELECT code, last_modified_t, created_t, product_name, main_category,
+         coalesce(packaging, pack) AS packaging, coalesce(first_packaging_code_geo, geo) AS g,
+         nutrition_score_fr_100g, fat_100g, carbohydrates_100g, proteins_100g
+  FROM product_dump, modes),
+kept AS (
+  SELECT * FROM filled
+  WHERE product_name IS NOT NULL AND main_category IS NOT NULL AND packaging IS NOT NULL AND g IS NOT NULL
+    AND nutrition_score_fr_100g IS NOT NULL AND NOT isnan(nutrition_score_fr_100g)
+    AND fat_100g IS NOT NULL AND NOT isnan(fat_100g)
+    AND carbohydrates_100g IS NOT NULL AND NOT isnan(carbohydrates_100g)
+    AND proteins_100g IS NOT NULL AND NOT isnan(proteins_100g)),
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY code, last_modified_t, created_t) - 1 AS _c0, instr(g, ',') AS pos,
+         lower(packaging) AS packaging_text
+  FROM kept),
+split AS (
+  SELECT *, trim(CASE WHEN pos > 0 THEN substring(g, 1, pos - 1) ELSE g END) AS a,
+         trim(CASE WHEN pos > 0 THEN substring(g, pos + 1) END) AS b
+  FROM numbered),
+codes AS (
+  SELECT packaging_text, CAST(row_number() OVER (ORDER BY packaging_text) - 1 AS INT) AS packaging_code
+  FROM numbered GROUP BY 1)
+SELECT _c0, packaging_code AS packaging, CAST(trunc(nutrition_score_fr_100g) AS INT) AS nutrition_score,
+       fat_100g AS fat_g, carbohydrates_100g AS carbohydrates_g, proteins_100g AS proteins_g,
+       round_even(CASE WHEN regexp_full_match(a, {_DECIMAL}) THEN CAST(a AS DOUBLE) END * 100, 0) / 100 AS fp_lat,
+       round_even(CASE WHEN regexp_full_match(b, {_DECIMAL}) THEN CAST(b AS DOUBLE) END * 100, 0) / 100 AS fp_lon
+FROM split JOIN codes USING (packaging_text)
+"""
+
+TSV_DUMP_SCAN_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"CASE WHEN {f.name} IN ('NA', 'n/a', 'null', '') THEN NULL ELSE {f.name} END AS {f.name}"
+        if isinstance(f.dataType, T.StringType)
+        else f.name
+        for f in DUMP_USED.fields
+    )
+    + " FROM product_dump"
+)

@@ -238,3 +238,18 @@ def ingest_file_rows(file_rows: DataFrame) -> DataFrame:
     from martkit.schemas import INGEST_FILE
 
     return conform_schema(file_rows, INGEST_FILE, not_null=RAW_KEY)
+
+
+# Reference SQL (DuckDB dialect) over views named like the input tables.
+CONFORM_TO_RAW_SCHEMA_SQL = """
+SELECT id, CAST(carbohydrates_100g AS FLOAT) AS carbohydrates_100g, CAST(fat_100g AS FLOAT) AS fat_100g,
+       first_packaging_code_geo, CAST(nutrition_score_fr_100g AS FLOAT) AS nutrition_score_fr_100g, packaging,
+       CAST(proteins_100g AS FLOAT) AS proteins_100g
+FROM selected_products
+"""
+
+INGEST_PRODUCTS_SQL = f"""
+WITH loaded AS (SELECT DISTINCT * FROM ({CONFORM_TO_RAW_SCHEMA_SQL}))
+SELECT * FROM raw_products WHERE id NOT IN (SELECT id FROM loaded)
+UNION ALL SELECT * FROM loaded
+"""

@@ -168,9 +168,9 @@ def standardize_mart_features_job(spark: SparkSession, data_dir: str) -> DataFra
     return standardize_features(mart, MART_FEATURES, out="scaled").select("id", "scaled")
 
 
-# Reference SQL (DuckDB dialect) for the mart over a view ``raw_products``.
-BUILD_MART_SQL = r"""
-WITH modes AS (
+# Reference SQL (DuckDB dialect) for the mart over a view ``raw_products``, as composable CTEs.
+_MART_FILLED_CTES = r"""
+modes AS (
   SELECT (SELECT packaging FROM raw_products WHERE packaging IS NOT NULL
           GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS pack,
          (SELECT first_packaging_code_geo FROM raw_products WHERE first_packaging_code_geo IS NOT NULL
@@ -189,7 +189,9 @@ filled AS (
          CASE WHEN regexp_full_match(lon_text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
               THEN CAST(lon_text AS DOUBLE) END AS fp_lon,
          pack_filled
-  FROM parts),
+  FROM parts)"""
+
+_MART_KEPT_CTES = _MART_FILLED_CTES + r""",
 kept AS (
   SELECT id, fat_g, carbohydrates_g, proteins_g, nutrition_score, fp_lan, fp_lon,
          lower(pack_filled) AS category
@@ -204,7 +206,85 @@ kept AS (
 codes AS (
   SELECT category,
          CAST(row_number() OVER (ORDER BY count(*) DESC, category) - 1 AS INT) AS packaging_label
-  FROM kept GROUP BY category)
+  FROM kept GROUP BY category)"""
+
+BUILD_MART_SQL = (
+    "WITH"
+    + _MART_KEPT_CTES
+    + """
 SELECT id, fat_g, carbohydrates_g, proteins_g, nutrition_score, fp_lan, fp_lon, packaging_label
 FROM kept JOIN codes USING (category)
 """
+)
+
+MART_LOSS_REPORT_SQL = (
+    "WITH"
+    + _MART_FILLED_CTES
+    + r""",
+flags AS (
+  SELECT id IS NULL AS id, fat_g IS NULL OR isnan(fat_g) AS fat_g,
+         carbohydrates_g IS NULL OR isnan(carbohydrates_g) AS carbohydrates_g,
+         proteins_g IS NULL OR isnan(proteins_g) AS proteins_g,
+         nutrition_score IS NULL OR isnan(nutrition_score) AS nutrition_score,
+         fp_lan IS NULL OR isnan(fp_lan) AS fp_lan, fp_lon IS NULL OR isnan(fp_lon) AS fp_lon,
+         pack_filled IS NULL AS packaging
+  FROM filled)
+SELECT 'id' AS column_name, count(*) FILTER (WHERE id) AS dropped_rows FROM flags
+UNION ALL SELECT 'fat_g', count(*) FILTER (WHERE fat_g) FROM flags
+UNION ALL SELECT 'carbohydrates_g', count(*) FILTER (WHERE carbohydrates_g) FROM flags
+UNION ALL SELECT 'proteins_g', count(*) FILTER (WHERE proteins_g) FROM flags
+UNION ALL SELECT 'nutrition_score', count(*) FILTER (WHERE nutrition_score) FROM flags
+UNION ALL SELECT 'fp_lan', count(*) FILTER (WHERE fp_lan) FROM flags
+UNION ALL SELECT 'fp_lon', count(*) FILTER (WHERE fp_lon) FROM flags
+UNION ALL SELECT 'packaging', count(*) FILTER (WHERE packaging) FROM flags
+UNION ALL SELECT 'any', count(*) FILTER (WHERE id OR fat_g OR carbohydrates_g OR proteins_g OR nutrition_score
+                                         OR fp_lan OR fp_lon OR packaging) FROM flags
+"""
+)
+
+PACKAGING_SCORE_SUMMARY_SQL = (
+    "WITH"
+    + _MART_KEPT_CTES
+    + """
+SELECT packaging_label, category AS packaging, count(*) AS products,
+       avg(CAST(nutrition_score AS DOUBLE)) AS avg_nutrition_score, avg(CAST(fat_g AS DOUBLE)) AS avg_fat,
+       avg(CAST(carbohydrates_g AS DOUBLE)) AS avg_carbohydrates, avg(CAST(proteins_g AS DOUBLE)) AS avg_proteins
+FROM kept JOIN codes USING (category) GROUP BY 1, 2
+"""
+)
+
+PACKAGING_FREQUENCY_CODES_SQL = """
+SELECT lower(packaging) AS packaging, count(*) AS row_count,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, lower(packaging)) - 1 AS INT) AS packaging_label
+FROM raw_products WHERE packaging IS NOT NULL GROUP BY 1
+"""
+
+_FEATURE_LIST = ", ".join(f"CAST({c} AS DOUBLE)" for c in MART_FEATURES)
+
+MART_FEATURE_STATISTICS_SQL = (
+    f"WITH mart AS ({BUILD_MART_SQL}),\nlong_form AS (\n"
+    + "\n  UNION ALL\n".join(f"  SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS x FROM mart" for c in MART_FEATURES)
+    + """)
+SELECT feature, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min_value, max(x) AS max_value,
+       var_pop(x) * count(x) AS total_ss
+FROM long_form GROUP BY feature
+"""
+)
+
+ASSEMBLE_MART_FEATURES_SQL = f"WITH mart AS ({BUILD_MART_SQL})\nSELECT id, [{_FEATURE_LIST}] AS features FROM mart"
+
+CENTER_MART_FEATURES_SQL = (
+    f"WITH mart AS ({BUILD_MART_SQL})\nSELECT id, ["
+    + ", ".join(f"CAST({c} AS DOUBLE) - avg(CAST({c} AS DOUBLE)) OVER ()" for c in MART_FEATURES)
+    + "] AS centred FROM mart"
+)
+
+STANDARDIZE_MART_FEATURES_SQL = (
+    f"WITH mart AS ({BUILD_MART_SQL})\nSELECT id, ["
+    + ", ".join(
+        f"CASE WHEN coalesce(stddev_samp(CAST({c} AS DOUBLE)) OVER (), 0) = 0 THEN 0.0 "
+        f"ELSE (CAST({c} AS DOUBLE) - avg(CAST({c} AS DOUBLE)) OVER ()) / stddev_samp(CAST({c} AS DOUBLE)) OVER () END"
+        for c in MART_FEATURES
+    )
+    + "] AS scaled FROM mart"
+)

@@ -173,3 +173,126 @@ def csv_stage_roundtrip(raw: DataFrame, folder: str, parts: int | None = None) -
 def csv_stage_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = max(2, spark.sparkContext.defaultParallelism)
     return csv_stage_roundtrip(_raw(spark, data_dir), run_folder(spark, "csv_stage"), parts=parts)
+
+
+# Reference SQL (DuckDB dialect) over views named like the input tables.
+_MODES_CTE = """
+modes AS (
+  SELECT (SELECT packaging FROM raw_products WHERE packaging IS NOT NULL
+          GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS pack,
+         (SELECT first_packaging_code_geo FROM raw_products WHERE first_packaging_code_geo IS NOT NULL
+          GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS geo)"""
+
+IMPUTE_MODES_SQL = f"""
+WITH {_MODES_CTE}
+SELECT id, carbohydrates_100g, fat_100g, coalesce(first_packaging_code_geo, geo) AS first_packaging_code_geo,
+       nutrition_score_fr_100g, coalesce(packaging, split_part(pack, ',', 1)) AS packaging, proteins_100g
+FROM raw_products, modes
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = """
+SELECT * FROM raw_products
+WHERE id IS NOT NULL AND first_packaging_code_geo IS NOT NULL AND packaging IS NOT NULL
+  AND carbohydrates_100g IS NOT NULL AND NOT isnan(carbohydrates_100g)
+  AND fat_100g IS NOT NULL AND NOT isnan(fat_100g)
+  AND nutrition_score_fr_100g IS NOT NULL AND NOT isnan(nutrition_score_fr_100g)
+  AND proteins_100g IS NOT NULL AND NOT isnan(proteins_100g)
+"""
+
+_STACKED_CTE = """
+stacked AS (
+  SELECT 'packaging' AS column_name, packaging AS value FROM raw_products
+  UNION ALL
+  SELECT 'first_packaging_code_geo', first_packaging_code_geo FROM raw_products)"""
+
+COLUMN_MODES_SQL = f"""
+WITH {_STACKED_CTE},
+counted AS (SELECT column_name, value, count(*) AS n FROM stacked WHERE value IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rk FROM counted)
+SELECT names.column_name, ranked.value AS mode_value, coalesce(ranked.n, 0) AS mode_count
+FROM (VALUES ('packaging'), ('first_packaging_code_geo')) AS names(column_name)
+LEFT JOIN ranked ON ranked.column_name = names.column_name AND ranked.rk = 1
+"""
+
+FILL_VALUE_COUNTS_SQL = f"""
+WITH {_STACKED_CTE}
+SELECT column_name, value, count(*) AS row_count FROM stacked GROUP BY 1, 2
+"""
+
+SECOND_FREQUENT_VALUES_SQL = f"""
+WITH {_STACKED_CTE},
+counted AS (SELECT column_name, value, count(*) AS row_count FROM stacked GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name
+                                        ORDER BY row_count DESC, value IS NOT NULL, value) AS rk FROM counted)
+SELECT column_name, value, row_count FROM ranked WHERE rk = 2
+"""
+
+PREVIEW_FIRST_ROWS_SQL = "SELECT * FROM raw_products ORDER BY id LIMIT 20"
+
+_DECIMAL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'"
+
+PARSE_PACKAGER_COORDINATES_SQL = f"""
+WITH p AS (SELECT id, first_packaging_code_geo,
+                  trim(split_part(first_packaging_code_geo, ',', 1)) AS a,
+                  trim(split_part(first_packaging_code_geo, ',', 2)) AS b
+           FROM raw_products)
+SELECT id, first_packaging_code_geo,
+       CASE WHEN regexp_full_match(a, {_DECIMAL}) THEN CAST(a AS DOUBLE) END AS fp_lan,
+       CASE WHEN regexp_full_match(b, {_DECIMAL}) THEN CAST(b AS DOUBLE) END AS fp_lon
+FROM p
+"""
+
+NOTEBOOK_COORDINATES_SQL = f"""
+WITH p AS (
+  SELECT id, first_packaging_code_geo AS g, instr(first_packaging_code_geo, ',') AS pos FROM raw_products),
+t AS (
+  SELECT id, g,
+         trim(CASE WHEN pos > 0 THEN substring(g, 1, pos - 1) ELSE g END) AS a,
+         trim(CASE WHEN pos > 0 THEN substring(g, pos + 1) END) AS b
+  FROM p)
+SELECT id, g AS first_packaging_code_geo,
+       round_even(CASE WHEN regexp_full_match(a, {_DECIMAL}) THEN CAST(a AS DOUBLE) END * 100, 0) / 100 AS fp_lat,
+       round_even(CASE WHEN regexp_full_match(b, {_DECIMAL}) THEN CAST(b AS DOUBLE) END * 100, 0) / 100 AS fp_lon
+FROM t
+"""
+
+COORDINATE_QUALITY_REPORT_SQL = f"""
+WITH p AS (
+  SELECT first_packaging_code_geo AS g,
+         length(first_packaging_code_geo) - length(replace(first_packaging_code_geo, ',', '')) AS commas,
+         trim(split_part(first_packaging_code_geo, ',', 1)) AS a,
+         trim(split_part(first_packaging_code_geo, ',', 2)) AS b
+  FROM raw_products),
+c AS (
+  SELECT CASE
+    WHEN g IS NULL THEN 'missing'
+    WHEN regexp_full_match(g, '\\s*') THEN 'blank'
+    WHEN commas >= 2 THEN 'extra_parts'
+    WHEN commas = 0 AND regexp_full_match(trim(g), {_DECIMAL}) THEN 'lat_only'
+    WHEN commas = 0 OR NOT regexp_full_match(a, {_DECIMAL}) OR NOT regexp_full_match(b, {_DECIMAL}) THEN 'unparseable'
+    WHEN CAST(a AS DOUBLE) NOT BETWEEN -90 AND 90 OR CAST(b AS DOUBLE) NOT BETWEEN -180 AND 180 THEN 'out_of_range'
+    ELSE 'valid' END AS geo_class
+  FROM p)
+SELECT geo_class, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share FROM c GROUP BY 1
+"""
+
+QUARANTINE_INVALID_PRODUCTS_SQL = f"""
+WITH p AS (
+  SELECT *, trim(split_part(first_packaging_code_geo, ',', 1)) AS a,
+         trim(split_part(first_packaging_code_geo, ',', 2)) AS b,
+         length(first_packaging_code_geo) - length(replace(first_packaging_code_geo, ',', '')) AS commas
+  FROM raw_products)
+SELECT id, 'fat_100g' AS rule FROM p WHERE fat_100g IS NOT NULL AND (isnan(fat_100g) OR fat_100g < 0 OR fat_100g > 100)
+UNION ALL
+SELECT id, 'carbohydrates_100g' FROM p WHERE carbohydrates_100g IS NOT NULL
+  AND (isnan(carbohydrates_100g) OR carbohydrates_100g < 0 OR carbohydrates_100g > 100)
+UNION ALL
+SELECT id, 'proteins_100g' FROM p WHERE proteins_100g IS NOT NULL
+  AND (isnan(proteins_100g) OR proteins_100g < 0 OR proteins_100g > 100)
+UNION ALL
+SELECT id, 'coordinates' FROM p
+WHERE commas = 1 AND regexp_full_match(a, {_DECIMAL}) AND regexp_full_match(b, {_DECIMAL})
+  AND (CAST(a AS DOUBLE) NOT BETWEEN -90 AND 90 OR CAST(b AS DOUBLE) NOT BETWEEN -180 AND 180)
+"""
+
+CSV_STAGE_ROUNDTRIP_SQL = "SELECT * FROM raw_products"

@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 # Field values that the product dump uses for a missing value.
 DUMP_NULL_TOKENS = ("NA", "n/a", "null", "")
 
+# Marker a quoted empty field is read as, so it stays apart from NULL (an unquoted empty field).
+_EMPTY_MARK = "\u0001"
+
 _DIALECT = {
     "quote": '"',
     "escape": '"',
@@ -29,6 +32,27 @@ _DIALECT = {
 }
 
 
+def _restore_empty(df: DataFrame) -> DataFrame:
+    """Turn the quoted-empty marker back into empty text in every string column.
+
+    A quoted blank header gets Spark's name for a blank header, ``_c<position>``.
+    """
+    names = {c: f"_c{i}" for i, c in enumerate(df.columns) if c == _EMPTY_MARK}
+    if names:
+        df = df.toDF(*[names.get(c, c) for c in df.columns])
+    fixed = {
+        f.name: F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`"))
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return df.withColumns(fixed) if fixed else df
+
+
+def _reader(spark: SparkSession, sep: str, multiline: bool, header: bool = True):
+    reader = spark.read.options(**_DIALECT).option("header", header).option("sep", sep)
+    return reader.option("multiLine", multiline).option("mode", "FAILFAST").option("emptyValue", _EMPTY_MARK)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -50,13 +74,12 @@ def csv_scan(
     one, every column is text named by the header (a blank header becomes
     ``_c0``), unless ``infer`` asks for a type-inference pass over the data.
     """
-    reader = spark.read.options(**_DIALECT).option("header", header).option("sep", sep)
-    reader = reader.option("multiLine", multiline).option("mode", "FAILFAST")
+    reader = _reader(spark, sep, multiline, header)
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", infer)
-    return reader.csv(path)
+    return _restore_empty(reader.csv(path))
 
 
 def dataset_scan(
@@ -73,12 +96,10 @@ def dataset_scan(
     Spark already hides names starting with ``_`` or ``.``; the suffix filter also
     skips any other stray files, so only real parts are read.
     """
-    reader = spark.read.options(**_DIALECT).option("header", True).option("sep", sep)
-    reader = reader.option("multiLine", multiline).option("mode", "FAILFAST")
-    reader = reader.option("pathGlobFilter", suffix)
+    reader = _reader(spark, sep, multiline).option("pathGlobFilter", suffix)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return _restore_empty(reader.csv(path))
 
 
 def tsv_scan(

@@ -294,3 +294,37 @@ def stream_score_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_end(scored.writeStream.format("parquet").option("path", out), f"{run}/_chk")
     return spark.read.parquet(out)
 
+
+
+# Reference SQL (DuckDB dialect) over views named like the input tables.
+_RAW_LIST = ", ".join(RAW_COLUMNS)
+_CHANGES = "changes AS (SELECT DISTINCT * FROM product_updates)"
+
+STREAM_INGEST_UPDATES_SQL = f"""
+WITH {_CHANGES},
+winners AS (SELECT {_RAW_LIST} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, seq DESC) AS rk FROM changes) WHERE rk = 1)
+SELECT {_RAW_LIST} FROM raw_products WHERE id NOT IN (SELECT id FROM winners)
+UNION ALL SELECT * FROM winners
+"""
+
+STREAM_DEDUPE_CHANGES_SQL = "SELECT DISTINCT * FROM product_updates"
+
+STREAM_LATE_CHANGE_QUARANTINE_SQL = f"""
+WITH {_CHANGES}
+SELECT seq, id, updated_at, ingested_at,
+       CAST(floor((epoch_us(ingested_at) - epoch_us(updated_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM changes WHERE ingested_at > updated_at + INTERVAL 24 HOUR
+"""
+
+STREAM_HOURLY_CHANGE_COUNTS_SQL = f"""
+WITH {_CHANGES}
+SELECT date_trunc('hour', updated_at) AS window_start, date_trunc('hour', updated_at) + INTERVAL 1 HOUR AS window_end,
+       count(DISTINCT seq) AS changes, count(DISTINCT id) AS products
+FROM changes GROUP BY 1, 2
+"""
+
+STREAM_LIVE_PACKAGING_COUNTS_SQL = f"""
+WITH final AS ({STREAM_INGEST_UPDATES_SQL})
+SELECT packaging, count(*) AS products FROM final GROUP BY packaging
+"""

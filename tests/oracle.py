@@ -30,7 +30,9 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits)
+        if v == 0.0:
+            return 0.0
+        return float(f"{v:.{digits}g}")
     if isinstance(v, list):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
@@ -38,12 +40,12 @@ def _norm(v, digits: int):
     return v
 
 
-def normalized(rows, digits: int = 6) -> list[tuple]:
+def normalized(rows, digits: int = 9) -> list[tuple]:
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
-def assert_same_rows(df, sql: str, folder: str, digits: int = 6):
+def assert_same_rows(df, sql: str, folder: str, digits: int = 9):
     cols, expected = duckdb_rows(sql, folder)
     got = [tuple(r) for r in df.select(*cols).collect()]
     a, b = normalized(got, digits), normalized(expected, digits)
