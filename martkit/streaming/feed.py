@@ -41,9 +41,9 @@ STREAM_RAW = T.StructType(
 STREAM_ORDER = ["_updated_at", "_seq"]
 
 
-def read_feed(spark: SparkSession, folder: str, name: str = "product_updates", max_files: int | None = None):
-    """The change feed as a stream of the Parquet files named ``<name>.parquet`` in ``folder``."""
-    reader = spark.readStream.schema(PRODUCT_UPDATES).option("pathGlobFilter", f"{name}.parquet")
+def read_feed(spark: SparkSession, folder: str, pattern: str = "product_updates.parquet", max_files: int | None = None):
+    """The change feed as a stream of the Parquet files in ``folder`` whose names match ``pattern``."""
+    reader = spark.readStream.schema(PRODUCT_UPDATES).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
