@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.sizing import bounded_broadcast
 from martkit.schemas import RAW_KEY, RAW_PRODUCTS
 from martkit.session import run_folder
 from martkit.sources.files import read_table
@@ -38,8 +40,9 @@ def apply_changes(base: DataFrame, changes: DataFrame, order: list[str] = EVENT_
     Stored rows of ids without a change stay; new ids are inserted.
     """
     winners = reduce_to_key(changes.select(*RAW_COLUMNS, *[o for o in order if o not in RAW_COLUMNS]), RAW_KEY, order)
-    winners = winners.select(*RAW_COLUMNS)
-    return base.select(*RAW_COLUMNS).join(winners.select("id"), "id", "left_anti").unionByName(winners)
+    winners = winners.select(*RAW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = bounded_broadcast(winners.select("id"))
+    return base.select(*RAW_COLUMNS).join(keys, "id", "left_anti").unionByName(winners)
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -66,7 +69,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
 def state_as_of(base: DataFrame, updates: DataFrame, moment: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The raw table as it stood at ``moment``: changes made by then, latest made winning."""
-    made = distinct_changes(updates).where(F.col("updated_at") <= F.lit(moment))
+    made = distinct_changes(updates.where(F.col("updated_at") <= F.lit(moment)))
     return apply_changes(base, made)
 
 

@@ -9,6 +9,11 @@ from martkit.sources.files import read_table
 from martkit.streaming.feed import read_feed, stream_ingest_updates, stream_raw_table
 
 
+def rows(df):
+    """Rows as text, so NaN values compare equal."""
+    return sorted(str(tuple(r)) for r in df.collect())
+
+
 def test_restart_continues_where_it_stopped(spark, tables, scratch):
     updates = read_table(spark, tables, "product_updates")
     raw = read_table(spark, tables, "raw_products")
@@ -25,6 +30,6 @@ def test_restart_continues_where_it_stopped(spark, tables, scratch):
     final = stream_ingest_updates(spark, table, read_feed(spark, feed_dir + "/*", pattern="part-*.parquet"), checkpoint)
     assert table.version() > versions_after_first
     expected = apply_changes(raw, updates.dropDuplicates(["seq"]))
-    assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert rows(final) == rows(expected)
     again = stream_ingest_updates(spark, table, read_feed(spark, feed_dir + "/*", pattern="part-*.parquet"), checkpoint)
-    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, final.collect()), key=str)
+    assert rows(again) == rows(final)
