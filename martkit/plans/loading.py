@@ -76,7 +76,7 @@ def ingest(table: KeyedTable, file_rows: DataFrame, show: int = 20) -> DataFrame
     if pending:
         log.warning("previous load of %s stopped part-way; its snapshots are ignored: %s", table.path, pending)
     table.create_if_absent()
-    table.upsert(to_raw_rows(file_rows))
+    table.upsert(to_raw_rows(normalize_headers(file_rows)))
     loaded = table.read()
     log.info("first rows of %s:\n%s", table.path, preview(loaded, table.key, show).collect())
     return loaded
