@@ -73,6 +73,40 @@ def nearest(values: Sequence[str], centroids: Sequence[Sequence[float]]) -> Colu
     return F.expr(nearest_sql(values, centroids))
 
 
+# Above this many (feature x centroid) terms, scoring switches to the vectorised kernel.
+WIDE_ASSIGNMENT_TERMS = 200
+
+
+def _assign_wide(
+    df: DataFrame, scaled: Sequence[str], centroids: Sequence[Sequence[float]], prediction: str, distance: str | None
+) -> DataFrame:
+    """Nearest centroid by a NumPy kernel over Arrow batches; same sum order and ties as the SQL path."""
+    import numpy as np
+    from pyspark.sql import types as T
+
+    cents = np.asarray(centroids, dtype="float64")
+    with_x = df.withColumn("_x", F.expr(f"array({', '.join(scaled)})"))
+    fields = list(df.schema.fields) + [T.StructField(prediction, T.IntegerType())]
+    if distance:
+        fields.append(T.StructField(distance, T.DoubleType()))
+    schema = T.StructType(fields)
+
+    def kernel(batches):
+        for pdf in batches:
+            x = np.stack(pdf["_x"].to_numpy()) if len(pdf) else np.zeros((0, cents.shape[1]))
+            dist = np.zeros((x.shape[0], cents.shape[0]))
+            for i in range(cents.shape[1]):
+                diff = x[:, i : i + 1] - cents[None, :, i]
+                dist += diff * diff
+            out = pdf.drop(columns=["_x"])
+            out[prediction] = dist.argmin(axis=1).astype("int32") if len(pdf) else np.zeros(0, "int32")
+            if distance:
+                out[distance] = dist.min(axis=1) if len(pdf) else np.zeros(0)
+            yield out
+
+    return with_x.mapInPandas(kernel, schema)
+
+
 @dataclass
 class ClusterModel:
     """Fitted clustering state: feature order, scaling and renumbered centroids in the scaled space."""
@@ -98,8 +132,16 @@ class ClusterModel:
         prediction: str = "prediction",
         distance: str | None = None,
     ) -> DataFrame:
-        """Add the nearest centroid's number (and optionally the squared distance to it)."""
-        best = nearest(self.scaled(features), self.centroids)
+        """Add the nearest centroid's number (and optionally the squared distance to it).
+
+        Narrow feature sets use one generated SQL expression inside the JVM; wide
+        ones (many features times many centroids) use a vectorised per-partition
+        kernel, because a huge expression costs more to plan than to run.
+        """
+        scaled = self.scaled(features)
+        if len(scaled) * self.k > WIDE_ASSIGNMENT_TERMS:
+            return _assign_wide(df, scaled, self.centroids, prediction, distance)
+        best = nearest(scaled, self.centroids)
         out = df.withColumn("_best", best).withColumn(prediction, F.col("_best.c").cast("int"))
         if distance:
             out = out.withColumn(distance, F.col("_best.d"))
