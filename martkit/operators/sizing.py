@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +10,13 @@ DICTIONARY_BROADCAST_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DICTIONARY_BROADCAST_ROWS) -> DataFrame:
-    """Persist ``df``, count it, and mark it for broadcast only when it has at most ``max_rows`` rows.
+    """Count ``df`` and mark it for broadcast only when it has at most ``max_rows`` rows.
 
     Larger inputs are returned unmarked, so the planner falls back to a shuffle
-    join (with adaptive skew splitting for hot keys).
+    join (with adaptive skew splitting for hot keys). Callers pass inputs that
+    are cheap to read twice: checkpointed dictionaries or cached batches.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

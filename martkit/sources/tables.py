@@ -88,6 +88,7 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
+        self._cached: list[DataFrame] = []
 
     # -- file system -------------------------------------------------------
     def _fs_path(self, path: str):
@@ -159,8 +160,9 @@ class KeyedTable:
         """
         batch = conform_schema(batch, self.schema, not_null=self.key)
         batch = reduce_to_key(batch, self.key, order_by).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(batch)
         keys = batch.select(*self.key)
-        if batch.count() <= BROADCAST_KEY_ROWS:
+        if batch.limit(BROADCAST_KEY_ROWS + 1).count() <= BROADCAST_KEY_ROWS:
             keys = F.broadcast(keys)
         base = self.read()
         untouched = base.join(keys, self.key, "left_anti")
@@ -173,4 +175,8 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame, order_by: Sequence[str | Column] | None = None) -> int:
         """Apply ``batch`` by key and commit the result as a new snapshot."""
-        return self.overwrite(self.merged(batch, order_by))
+        try:
+            return self.overwrite(self.merged(batch, order_by))
+        finally:
+            while self._cached:
+                self._cached.pop().unpersist()

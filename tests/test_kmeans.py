@@ -77,3 +77,23 @@ def test_cluster_products_laws(spark, tables):
     labels = np.array([r["prediction"] for r in collected])
     assert (dist.argmin(axis=1) == labels).mean() > 0.999
     assert dist.min(axis=1).sum() <= (centred**2).sum()
+
+
+def test_wide_and_narrow_scoring_agree(spark, tables):
+    import martkit.operators.kmeans as K
+    from martkit.plans.clustering import embedding_rows
+    from martkit.sources.files import read_table
+
+    rows, d = embedding_rows(read_table(spark, tables, "embeddings"))
+    names = [f"embedding[{i}]" for i in range(d)]
+    model = K.fit_kmeans(rows, [F.col("embedding")[i] for i in range(d)], 10, center=False, names=names)
+    wide = {r["vec_id"]: (r["prediction"], r["d"]) for r in model.assign(rows, distance="d").collect()}
+    saved = K.WIDE_ASSIGNMENT_TERMS
+    K.WIDE_ASSIGNMENT_TERMS = 10**9
+    try:
+        narrow = {r["vec_id"]: (r["prediction"], r["d"]) for r in model.assign(rows, distance="d").collect()}
+    finally:
+        K.WIDE_ASSIGNMENT_TERMS = saved
+    assert wide.keys() == narrow.keys()
+    for key, (p, dist) in wide.items():
+        assert narrow[key][0] == p and narrow[key][1] == pytest.approx(dist, rel=1e-12)
