@@ -79,3 +79,13 @@ def test_dense_row_index_with_ties_and_hot_key(spark):
     idx = [r["row_index"] for r in dense_row_index(df, ["k"], partitions=6).collect()]
     assert sorted(idx) == list(range(3000))
     assert not math.isnan(sum(idx))
+
+
+def test_large_vocabulary_is_ranked_distributed(spark, monkeypatch):
+    import martkit.operators.encoding as enc
+
+    df = spark.range(0, 3000).select((F.col("id") % 700).cast("string").alias("c"))
+    small = {r["c"]: r["code"] for r in enc.frequency_dictionary(df, "c").collect()}
+    monkeypatch.setattr(enc, "SMALL_DICTIONARY_ROWS", 10)
+    large = {r["c"]: r["code"] for r in enc.frequency_dictionary(df, "c").collect()}
+    assert small == large and sorted(small.values()) == list(range(700))
