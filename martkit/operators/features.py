@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -49,20 +48,6 @@ class Scaling:
         return out
 
 
-def fit_scaler(
-    df: DataFrame, features: Sequence[str | Column], center: bool = True, scale: bool = False
-) -> tuple[PipelineModel, Scaling]:
-    """Fit MLlib's ``StandardScaler`` (sample deviation) and return it with its shift and divisor."""
-    vec = vector_column(df, features, "features")
-    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=center, withStd=scale)
-    model = Pipeline(stages=[scaler]).fit(vec)
-    fitted = model.stages[-1]
-    d = len(features)
-    means = list(fitted.mean.toArray()) if center else [0.0] * d
-    scales = list(fitted.std.toArray()) if scale else [1.0] * d
-    return model, Scaling(means=[float(m) for m in means], scales=[float(s) for s in scales])
-
-
 def center_features(df: DataFrame, features: Sequence[str], out: str = "centred") -> DataFrame:
     """Subtract each feature's mean, with no division: ``out`` is an ``array<double>``."""
     vec = vector_column(df, features, "_features")

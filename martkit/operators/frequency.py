@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.functions.text import first_token
 from martkit.operators.sizing import collect_bounded
 
 
@@ -135,15 +134,10 @@ def preview(df: DataFrame, key: Sequence[str], n: int = 20) -> DataFrame:
     return df.orderBy(*key).limit(n)
 
 
-def first_token_value(value: str | None) -> str | None:
-    return None if value is None else value.split(",")[0]
-
-
 __all__ = [
     "column_modes",
     "drop_incomplete",
     "fill_nulls",
-    "first_token",
     "impute_modes",
     "mode_values",
     "nth_frequent",

@@ -26,10 +26,6 @@ from martkit.operators.sizing import collect_bounded
 DEFAULT_SEED = 42
 
 
-def _cols(features: Sequence[str | Column]) -> list[Column]:
-    return [(F.col(f) if isinstance(f, str) else f).cast("double") for f in features]
-
-
 def num(x: float) -> str:
     """A double literal in Spark SQL text."""
     text = repr(float(x))

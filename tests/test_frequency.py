@@ -89,3 +89,24 @@ def test_large_vocabulary_is_ranked_distributed(spark, monkeypatch):
     monkeypatch.setattr(enc, "SMALL_DICTIONARY_ROWS", 10)
     large = {r["c"]: r["code"] for r in enc.frequency_dictionary(df, "c").collect()}
     assert small == large and sorted(small.values()) == list(range(700))
+
+
+def test_column_operators_and_encoders(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from martkit.operators.columns import drop_columns, rename_columns, select_columns, surrogate_id
+    from martkit.operators.encoding import encode_alphabetical, encode_frequency
+    from martkit.operators.features import assemble_features
+
+    df = spark.createDataFrame([("b", 1.0, 2.0), ("a", 3.0, 4.0), ("b", 5.0, 6.0), (None, 7.0, 8.0)], "p string, x double, y double")
+    assert select_columns(df, ["y", "p"]).columns == ["y", "p"]
+    assert drop_columns(df, ["x"]).columns == ["p", "y"]
+    assert rename_columns(df, {"x": "fat_g", "missing": "z"}).columns == ["p", "fat_g", "y"]
+    coded, _ = encode_frequency(df, "p", "code")
+    assert {r["p"]: r["code"] for r in coded.collect()} == {"b": 0, "a": 1, None: None}
+    alpha, _ = encode_alphabetical(df, "p", "code")
+    assert {r["p"]: r["code"] for r in alpha.collect()} == {"a": 0, "b": 1, None: -1}
+    vec = assemble_features(df, ["x", "y"]).select(vector_to_array("features").alias("f"))
+    assert sorted(r["f"] for r in vec.collect())[0] == [1.0, 2.0]
+    ids = [r["id"] for r in surrogate_id(df.repartition(3)).collect()]
+    assert len(set(ids)) == 4
