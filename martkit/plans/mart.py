@@ -288,3 +288,29 @@ STANDARDIZE_MART_FEATURES_SQL = (
     )
     + "] AS scaled FROM mart"
 )
+
+
+def packaging_code_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published packaging codes against the codes a fresh mart gives the same products.
+
+    Frequency codes shift whenever packaging counts change, so labels published
+    from an older mart may no longer mean the same packaging. One row per pair
+    of published and fresh code, over products in both, with their count.
+    """
+    fresh = load_mart(spark, data_dir).rows.select("id", F.col("packaging_label").alias("new_label"))
+    published = read_table(spark, data_dir, "published_predictions").where(F.col("packaging_label").isNotNull())
+    pairs = published.select("id", F.col("packaging_label").alias("old_label")).join(fresh, "id")
+    return pairs.groupBy("old_label", "new_label").agg(F.count(F.lit(1)).alias("products"))
+
+
+PACKAGING_CODE_DRIFT_SQL = (
+    "WITH"
+    + _MART_KEPT_CTES
+    + """,
+fresh AS (SELECT id, packaging_label AS new_label FROM kept JOIN codes USING (category))
+SELECT p.packaging_label AS old_label, f.new_label, count(*) AS products
+FROM published_predictions p JOIN fresh f USING (id)
+WHERE p.packaging_label IS NOT NULL
+GROUP BY 1, 2
+"""
+)

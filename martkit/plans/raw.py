@@ -296,3 +296,25 @@ WHERE commas = 1 AND regexp_full_match(a, {_DECIMAL}) AND regexp_full_match(b, {
 """
 
 CSV_STAGE_ROUNDTRIP_SQL = "SELECT * FROM raw_products"
+
+
+def location_cell_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per packager-location cell: coordinates rounded to two decimals as the notebook does.
+
+    Rows whose location does not give both numbers are left out. A cell is about
+    a kilometre across, which is the resolution a map of packagers uses.
+    """
+    raw = _raw(spark, data_dir)
+    lat, lon = notebook_coordinates(raw)
+    cells = raw.select(lat.alias("fp_lat"), lon.alias("fp_lon")).where(
+        F.col("fp_lat").isNotNull() & F.col("fp_lon").isNotNull()
+    )
+    return cells.groupBy("fp_lat", "fp_lon").agg(F.count(F.lit(1)).alias("products"))
+
+
+LOCATION_CELL_COUNTS_SQL = (
+    "WITH cells AS ("
+    + NOTEBOOK_COORDINATES_SQL
+    + ")\nSELECT fp_lat, fp_lon, count(*) AS products FROM cells\n"
+    + "WHERE fp_lat IS NOT NULL AND fp_lon IS NOT NULL GROUP BY 1, 2\n"
+)

@@ -15,6 +15,8 @@ CASES = {
     "assemble_mart_features": (mart.assemble_mart_features_job, mart.ASSEMBLE_MART_FEATURES_SQL),
     "center_mart_features": (mart.center_mart_features_job, mart.CENTER_MART_FEATURES_SQL),
     "standardize_mart_features": (mart.standardize_mart_features_job, mart.STANDARDIZE_MART_FEATURES_SQL),
+    "packaging_code_drift": (mart.packaging_code_drift_job, mart.PACKAGING_CODE_DRIFT_SQL),
+    "location_cell_counts": (raw.location_cell_counts_job, raw.LOCATION_CELL_COUNTS_SQL),
     "impute_modes": (raw.impute_modes_job, raw.IMPUTE_MODES_SQL),
     "drop_incomplete_rows": (raw.drop_incomplete_rows_job, raw.DROP_INCOMPLETE_ROWS_SQL),
     "column_modes": (raw.column_modes_job, raw.COLUMN_MODES_SQL),
