@@ -9,11 +9,13 @@ from martkit.sources.files import (
     tsv_scan,
     tsv_sink,
 )
-from martkit.sources.tables import KeyedTable, conform_schema, reduce_to_key
+from martkit.sources.tables import KeyedTable, conform_schema, connector_append, connector_scan, reduce_to_key
 
 __all__ = [
     "KeyedTable",
     "conform_schema",
+    "connector_append",
+    "connector_scan",
     "csv_scan",
     "csv_sink",
     "csv_sink_indexed",

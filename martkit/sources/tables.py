@@ -180,3 +180,17 @@ class KeyedTable:
         finally:
             while self._cached:
                 self._cached.pop().unpersist()
+
+
+def connector_scan(spark: SparkSession, fmt: str, **options: str) -> DataFrame:
+    """Full scan of a table behind a Spark data source, e.g. a keyed wide-column store's connector.
+
+    ``options`` are the connector's own (table and keyspace names, hosts); the
+    scan is lazy, so filters and projections are offered to the source for pushdown.
+    """
+    return spark.read.format(fmt).options(**options).load()
+
+
+def connector_append(df: DataFrame, fmt: str, **options: str) -> None:
+    """Append rows through a connector; a store with a primary key turns the append into an upsert by key."""
+    df.write.format(fmt).mode("append").options(**options).save()

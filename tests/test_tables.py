@@ -56,3 +56,13 @@ def test_event_order_keeps_newer_stored_row(spark, scratch):
     t.overwrite(spark.createDataFrame([(1, "new", 10), (2, "base", None)], schema))
     t.upsert(spark.createDataFrame([(1, "late", 5), (2, "change", 1)], schema), order_by=["t"])
     assert sorted(t.read().collect()) == [(1, "new", 10), (2, "change", 1)]
+
+
+def test_connector_route_round_trips_with_a_file_source(spark, scratch):
+    from martkit.sources.tables import connector_append, connector_scan
+
+    path = os.path.join(scratch, "connector")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA)
+    connector_append(rows, "parquet", path=path)
+    connector_append(rows.limit(1), "parquet", path=path)
+    assert connector_scan(spark, "parquet", path=path).count() == 3
