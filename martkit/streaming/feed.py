@@ -118,12 +118,21 @@ def stream_ingest_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_ingest_updates(spark, table, read_feed(spark, data_dir), f"{run}/_checkpoint")
 
 
+def stream_distinct_changes(
+    spark: SparkSession, feed: DataFrame, out: str, checkpoint: str, delay: str = LATE_TOLERANCE
+) -> DataFrame:
+    """Pass each change of ``feed`` on once into an exactly-once Parquet sink at ``out``.
+
+    Seen ``seq`` values live in the checkpointed dedupe state, so a redelivery
+    that arrives after a restart is still dropped.
+    """
+    run_to_end(dedupe(feed, delay).writeStream.format("parquet").option("path", out), checkpoint)
+    return spark.read.schema(PRODUCT_UPDATES).parquet(out)
+
+
 def stream_dedupe_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each change on once, into an exactly-once Parquet sink."""
     run = run_folder(spark, "stream_dedupe")
-    out = f"{run}/changes"
-    run_to_end(dedupe(read_feed(spark, data_dir)).writeStream.format("parquet").option("path", out), f"{run}/_chk")
-    return spark.read.schema(PRODUCT_UPDATES).parquet(out)
+    return stream_distinct_changes(spark, read_feed(spark, data_dir), f"{run}/changes", f"{run}/_chk")
 
 
 QUARANTINE = T.StructType(

@@ -33,3 +33,21 @@ def test_restart_continues_where_it_stopped(spark, tables, scratch):
     assert rows(final) == rows(expected)
     again = stream_ingest_updates(spark, table, read_feed(spark, feed_dir + "/*", pattern="part-*.parquet"), checkpoint)
     assert rows(again) == rows(final)
+
+
+def test_dedupe_remembers_seen_changes_across_restarts(spark, tables, scratch):
+    from martkit.streaming.feed import stream_distinct_changes
+
+    updates = read_table(spark, tables, "product_updates")
+    feed_dir = os.path.join(scratch, "feed")
+    cut = updates.approxQuantile("seq", [0.5], 0.0)[0]
+    early = updates.where(F.col("seq") <= cut)
+    early.coalesce(1).write.parquet(os.path.join(feed_dir, "a"))
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    first = stream_distinct_changes(spark, read_feed(spark, feed_dir + "/*", pattern="part-*.parquet"), out, checkpoint)
+    assert first.count() == early.select("seq").distinct().count()
+    # a later delivery that repeats the newest tenth of the first file's changes (redeliveries made up for the test)
+    repeats = early.where(F.col("seq") > cut * 0.9)
+    updates.where(F.col("seq") > cut).unionByName(repeats).coalesce(1).write.parquet(os.path.join(feed_dir, "b"))
+    final = stream_distinct_changes(spark, read_feed(spark, feed_dir + "/*", pattern="part-*.parquet"), out, checkpoint)
+    assert final.count() == final.select("seq").distinct().count() == updates.select("seq").distinct().count()
