@@ -82,24 +82,6 @@ def upsert_by_event_time(table: KeyedTable, changes: DataFrame) -> None:
     table.upsert(as_table_rows(changes), order_by=STREAM_ORDER)
 
 
-class EpochLog:
-    """Per-step completion markers for micro-batches, so a replayed batch skips finished writes."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-
-    def _path(self, step: str, epoch: int) -> str:
-        return f"{self.folder}/{step}-{epoch:012d}"
-
-    def done(self, step: str, epoch: int) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self._path(step, epoch)}/_SUCCESS")
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-    def mark(self, step: str, epoch: int) -> None:
-        self.spark.createDataFrame([(epoch,)], "epoch long").write.mode("errorifexists").json(self._path(step, epoch))
-
-
 def stream_ingest_updates(
     spark: SparkSession, table: KeyedTable, feed: DataFrame, checkpoint: str, delay: str = LATE_TOLERANCE
 ) -> DataFrame:
@@ -208,6 +190,7 @@ COUNTS = T.StructType(
         T.StructField("is_null", T.BooleanType()),
         T.StructField("packaging", T.StringType()),
         T.StructField("products", T.LongType()),
+        T.StructField("_epoch", T.LongType()),
     ]
 )
 
@@ -221,19 +204,22 @@ def stream_live_packaging_counts_job(spark: SparkSession, data_dir: str) -> Data
 
     Each micro-batch turns the changes that actually replace a row into +1 for
     the new value and -1 for the replaced one, and adds those deltas to a small
-    keyed counts table before the raw table is upserted. An epoch log makes both
-    writes run once per micro-batch, in that order, even when a batch is replayed.
+    keyed counts table before the raw table is upserted. The counts rows carry
+    the micro-batch that last changed them, written in the same snapshot, so a
+    replayed batch whose deltas were already committed skips them; the raw-table
+    upsert is idempotent under event order and simply runs again.
     """
     run = run_folder(spark, "stream_counts")
     raw = read_table(spark, data_dir, "raw_products")
     table = stream_raw_table(spark, f"{run}/data_k_means/raw_data", raw)
     counts = KeyedTable(spark, f"{run}/packaging_counts", COUNTS, ["group_key", "is_null"])
-    counts.overwrite(raw.groupBy(*_count_keys(raw)).agg(F.count(F.lit(1)).alias("products")))
-    epochs = EpochLog(spark, f"{run}/_epochs")
+    initial = raw.groupBy(*_count_keys(raw)).agg(F.count(F.lit(1)).alias("products"))
+    counts.overwrite(initial.withColumn("_epoch", F.lit(-1).cast("long")))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        rows = reduce_to_key(as_table_rows(batch), RAW_KEY, STREAM_ORDER)
-        if not epochs.done("counts", epoch):
+        rows = reduce_to_key(as_table_rows(batch), RAW_KEY, STREAM_ORDER).persist()
+        last = counts.read().agg(F.max("_epoch")).first()[0]
+        if last is None or last < epoch:
             stored = table.read().select(
                 "id", F.col("packaging").alias("old"), F.struct(*STREAM_ORDER).alias("old_order")
             )
@@ -244,23 +230,25 @@ def stream_live_packaging_counts_job(spark: SparkSession, data_dir: str) -> Data
                 | F.col("old_order._updated_at").isNull()
                 | (new_order > F.col("old_order"))
             )
-            applied = joined.where(replaces).persist()
+            applied = joined.where(replaces)
             plus = applied.select(*_count_keys(applied), F.lit(1).alias("d"))
-            minus = applied.where(F.col("old_order").isNotNull()).select(*_count_keys(applied, "old"), F.lit(-1).alias("d"))
-            minus = minus.withColumnRenamed("old", "packaging")
-            delta = plus.unionByName(minus).groupBy("group_key", "is_null").agg(
+            minus = applied.where(F.col("old_order").isNotNull()).select(
+                *_count_keys(applied, "old"), F.lit(-1).alias("d")
+            )
+            delta = plus.unionByName(minus.withColumnRenamed("old", "packaging")).groupBy("group_key", "is_null").agg(
                 F.first("packaging", ignorenulls=True).alias("packaging"), F.sum("d").alias("d")
             )
             current = counts.read().select("group_key", "is_null", F.col("products").alias("was"))
             merged = delta.join(current, ["group_key", "is_null"], "left").select(
-                "group_key", "is_null", "packaging", (F.coalesce("was", F.lit(0)) + F.col("d")).alias("products")
+                "group_key",
+                "is_null",
+                "packaging",
+                (F.coalesce("was", F.lit(0)) + F.col("d")).alias("products"),
+                F.lit(epoch).cast("long").alias("_epoch"),
             )
             counts.upsert(merged)
-            applied.unpersist()
-            epochs.mark("counts", epoch)
-        if not epochs.done("table", epoch):
-            table.upsert(rows, order_by=STREAM_ORDER)
-            epochs.mark("table", epoch)
+        table.upsert(rows, order_by=STREAM_ORDER)
+        rows.unpersist()
 
     run_to_end(dedupe(read_feed(spark, data_dir)).writeStream.foreachBatch(apply), f"{run}/_chk")
     return counts.read().where(F.col("products") > 0).select("packaging", "products")
