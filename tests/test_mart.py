@@ -78,3 +78,35 @@ def test_mart_is_complete(spark, odd_tables):
     labels = [r[0] for r in mart.select("packaging_label").distinct().collect()]
     assert sorted(labels) == list(range(len(labels)))
     assert mart.select(F.count_distinct("id")).first()[0] == mart.count()
+
+
+def test_mart_ignores_input_partitioning(spark, odd_tables):
+    from martkit.sources.files import read_table
+
+    raw = read_table(spark, odd_tables, "raw_products")
+    one = sorted(str(tuple(r)) for r in build_mart(raw.coalesce(1)).rows.collect())
+    many = sorted(str(tuple(r)) for r in build_mart(raw.repartition(7)).rows.collect())
+    assert one == many
+
+
+def test_centred_features_average_to_zero(spark, tables):
+    from martkit.plans.mart import center_mart_features_job
+
+    rows = center_mart_features_job(spark, tables).collect()
+    for i in range(7):
+        column = [r["centred"][i] for r in rows]
+        assert abs(sum(column) / len(column)) < 1e-6
+
+
+def test_imputation_keeps_present_values(spark, odd_tables):
+    from martkit.plans.raw import impute_modes_job
+    from martkit.sources.files import read_table
+
+    raw = {r["id"]: r for r in read_table(spark, odd_tables, "raw_products").collect()}
+    for r in impute_modes_job(spark, odd_tables).collect():
+        before = raw[r["id"]]
+        for c in ("packaging", "first_packaging_code_geo"):
+            if before[c] is not None:
+                assert r[c] == before[c]
+            else:
+                assert r[c] is not None
