@@ -73,7 +73,7 @@ def candidate_counts(df: DataFrame, col: str, candidates: list) -> DataFrame:
     return df.where(F.col(col).isin(candidates)).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
 
 
-# Support of the frequent-items pass; half the tolerance of the top-value contract.
+# Support of the frequent-items pass: half the count error (0.01 of the rows) that top values may carry.
 TOP_SUPPORT = 0.005
 
 
