@@ -159,31 +159,44 @@ HOURLY = T.StructType(
 )
 
 
-def stream_hourly_change_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_pairs_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Keyed table of running change counts per (event hour, product)."""
+    pairs = KeyedTable(spark, path, HOURLY, ["window_start", "id"])
+    pairs.create_if_absent()
+    return pairs
+
+
+def stream_hourly_counts(
+    spark: SparkSession, feed: DataFrame, pairs: KeyedTable, checkpoint: str, delay: str = LATE_TOLERANCE
+) -> DataFrame:
     """Distinct changes and products per event-time hour, late changes counted in their hour.
 
     The stream keeps a running count per (hour, product) after dedupe; each
-    update replaces that pair's row in a keyed table, and the hourly totals are
-    its sums and pair counts.
+    update replaces that pair's row in ``pairs``, and the hourly totals are its
+    sums and pair counts. State for an hour is dropped once the watermark is
+    ``delay`` past it.
     """
-    run = run_folder(spark, "stream_hourly")
-    pairs = KeyedTable(spark, f"{run}/hourly_pairs", HOURLY, ["window_start", "id"])
-    pairs.create_if_absent()
     counted = (
-        dedupe(read_feed(spark, data_dir))
+        dedupe(feed, delay)
         .groupBy(F.window("updated_at", "1 hour").alias("w"), "id")
         .agg(F.count(F.lit(1)).alias("changes"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "id", "changes")
     )
     run_to_end(
         counted.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: pairs.upsert(batch)),
-        f"{run}/_chk",
+        checkpoint,
     )
     return pairs.read().groupBy("window_start", "window_end").agg(
         F.sum("changes").alias("changes"), F.count(F.lit(1)).alias("products")
     )
 
 
+def stream_hourly_change_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream_hourly")
+    pairs = hourly_pairs_table(spark, f"{run}/hourly_pairs")
+    return stream_hourly_counts(spark, read_feed(spark, data_dir), pairs, f"{run}/_chk")
+
+
 COUNTS = T.StructType(
     [
         T.StructField("group_key", T.StringType()),

@@ -51,3 +51,22 @@ def test_dedupe_remembers_seen_changes_across_restarts(spark, tables, scratch):
     updates.where(F.col("seq") > cut).unionByName(repeats).coalesce(1).write.parquet(os.path.join(feed_dir, "b"))
     final = stream_distinct_changes(spark, read_feed(spark, feed_dir + "/*", pattern="part-*.parquet"), out, checkpoint)
     assert final.count() == final.select("seq").distinct().count() == updates.select("seq").distinct().count()
+
+
+def test_hourly_counts_combine_across_a_restart(spark, tables, scratch):
+    from martkit.streaming.feed import hourly_pairs_table, stream_hourly_counts
+
+    updates = read_table(spark, tables, "product_updates")
+    feed_dir = os.path.join(scratch, "feed")
+    cut = updates.approxQuantile("seq", [0.5], 0.0)[0]
+    updates.where(F.col("seq") <= cut).coalesce(1).write.parquet(os.path.join(feed_dir, "a"))
+    pairs = hourly_pairs_table(spark, os.path.join(scratch, "pairs"))
+    checkpoint = os.path.join(scratch, "chk")
+    stream_hourly_counts(spark, read_feed(spark, feed_dir + "/*", pattern="part-*.parquet"), pairs, checkpoint)
+    updates.where(F.col("seq") > cut).coalesce(1).write.parquet(os.path.join(feed_dir, "b"))
+    got = stream_hourly_counts(spark, read_feed(spark, feed_dir + "/*", pattern="part-*.parquet"), pairs, checkpoint)
+    distinct = updates.dropDuplicates(["seq"])
+    expected = distinct.groupBy(F.window("updated_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct("id").alias("products")
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "changes", "products")
+    assert rows(got) == rows(expected)
