@@ -199,14 +199,11 @@ def published_cluster_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
     present = published.dropna(subset=MART_FEATURES)
     if not centroids:
         return spark.createDataFrame([], "prediction int, rows bigint, sse double")
-    labels = sorted(centroids)
     dist = None
     for i, c in enumerate(MART_FEATURES):
-        mean = F.element_at(F.array(*[F.lit(centroids[p][i]) for p in labels]), F.array_position(
-            F.array(*[F.lit(p) for p in labels]), F.col("prediction")
-        ).cast("int"))
-        term = (F.col(c).cast("double") - mean) * (F.col(c).cast("double") - mean)
-        dist = term if dist is None else dist + term
+        means = F.create_map(*[x for p, cs in centroids.items() for x in (F.lit(p), F.lit(cs[i]))])
+        diff = F.col(c).cast("double") - means[F.col("prediction")]
+        dist = diff * diff if dist is None else dist + diff * diff
     return present.groupBy("prediction").agg(F.count(F.lit(1)).alias("rows"), F.sum(dist).alias("sse"))
 
 
