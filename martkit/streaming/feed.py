@@ -133,22 +133,44 @@ def delay_seconds() -> F.Column:
     return F.floor(micros / F.lit(1_000_000)).cast("long")
 
 
-def stream_late_change_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late changes go to a quarantine table keyed by seq; the others are upserted into the raw table."""
-    run = run_folder(spark, "stream_quarantine")
-    quarantine = KeyedTable(spark, f"{run}/data_k_means/quarantine", QUARANTINE, ["seq"])
-    quarantine.create_if_absent()
-    table = stream_raw_table(spark, f"{run}/data_k_means/raw_data", read_table(spark, data_dir, "raw_products"))
+def stream_late_changes(
+    spark: SparkSession,
+    feed: DataFrame,
+    quarantine: KeyedTable,
+    table: KeyedTable,
+    checkpoint: str,
+    delay: str = LATE_TOLERANCE,
+) -> DataFrame:
+    """Late changes go to ``quarantine`` keyed by seq; the others are upserted into ``table`` by event time.
+
+    Both writes are idempotent per micro-batch (keyed replace, event-order
+    upsert), so a batch replayed after a stop changes nothing twice.
+    """
 
     def route(batch: DataFrame, epoch: int) -> None:
         late = is_late()
-        quarantine.upsert(batch.where(late).select("seq", "id", "updated_at", "ingested_at", delay_seconds().alias("delay_seconds")))
+        quarantine.upsert(
+            batch.where(late).select("seq", "id", "updated_at", "ingested_at", delay_seconds().alias("delay_seconds"))
+        )
         upsert_by_event_time(table, batch.where(~late))
 
-    run_to_end(dedupe(read_feed(spark, data_dir)).writeStream.foreachBatch(route), f"{run}/_chk")
+    run_to_end(dedupe(feed, delay).writeStream.foreachBatch(route), checkpoint)
     return quarantine.read()
 
 
+def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
+    table = KeyedTable(spark, path, QUARANTINE, ["seq"])
+    table.create_if_absent()
+    return table
+
+
+def stream_late_change_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream_quarantine")
+    quarantine = quarantine_table(spark, f"{run}/data_k_means/quarantine")
+    table = stream_raw_table(spark, f"{run}/data_k_means/raw_data", read_table(spark, data_dir, "raw_products"))
+    return stream_late_changes(spark, read_feed(spark, data_dir), quarantine, table, f"{run}/_chk")
+
+
 HOURLY = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),

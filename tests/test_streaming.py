@@ -70,3 +70,26 @@ def test_hourly_counts_combine_across_a_restart(spark, tables, scratch):
         F.count(F.lit(1)).alias("changes"), F.count_distinct("id").alias("products")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "changes", "products")
     assert rows(got) == rows(expected)
+
+
+def test_quarantine_and_upsert_across_a_restart(spark, tables, scratch):
+    from martkit.plans.changes import is_late
+    from martkit.streaming.feed import quarantine_table, stream_late_changes
+
+    updates = read_table(spark, tables, "product_updates")
+    raw = read_table(spark, tables, "raw_products")
+    feed_dir = os.path.join(scratch, "feed")
+    cut = updates.approxQuantile("seq", [0.5], 0.0)[0]
+    updates.where(F.col("seq") <= cut).coalesce(1).write.parquet(os.path.join(feed_dir, "a"))
+    quarantine = quarantine_table(spark, os.path.join(scratch, "quarantine"))
+    table = stream_raw_table(spark, os.path.join(scratch, "raw"), raw)
+    checkpoint = os.path.join(scratch, "chk")
+    stream_late_changes(spark, read_feed(spark, feed_dir + "/*", pattern="part-*.parquet"), quarantine, table, checkpoint)
+    updates.where(F.col("seq") > cut).coalesce(1).write.parquet(os.path.join(feed_dir, "b"))
+    late = stream_late_changes(
+        spark, read_feed(spark, feed_dir + "/*", pattern="part-*.parquet"), quarantine, table, checkpoint
+    )
+    distinct = updates.dropDuplicates(["seq"])
+    assert sorted(r["seq"] for r in late.collect()) == sorted(r["seq"] for r in distinct.where(is_late()).collect())
+    expected = apply_changes(raw, distinct.where(~is_late()))
+    assert rows(table.read().select(*raw.columns)) == rows(expected)
