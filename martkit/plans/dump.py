@@ -373,3 +373,37 @@ TSV_DUMP_SCAN_SQL = (
     )
     + " FROM product_dump"
 )
+
+
+def category_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how many of its latest products break a nutrient range or lack location or packaging.
+
+    Nutrient ranges are the raw-table rules: fat, carbohydrates and proteins NULL
+    or within 0..100 g (NaN fails). Categories compare as exact text, NULL a group.
+    """
+    latest = latest_versions(_dump(spark, data_dir))
+    bad = None
+    for c in ("fat_100g", "carbohydrates_100g", "proteins_100g"):
+        x = F.col(c)
+        fails = x.isNotNull() & (F.isnan(x) | (x < 0) | (x > 100))
+        bad = fails if bad is None else (bad | fails)
+    return latest.groupBy("main_category").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(bad).alias("invalid_nutrients"),
+        F.count_if(F.col(GEO).isNull()).alias("missing_location"),
+        F.count_if(F.col("packaging").isNull()).alias("missing_packaging"),
+    )
+
+
+CATEGORY_QUALITY_REPORT_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT main_category, count(*) AS products,
+       count(*) FILTER (WHERE (fat_100g IS NOT NULL AND (isnan(fat_100g) OR fat_100g < 0 OR fat_100g > 100))
+                           OR (carbohydrates_100g IS NOT NULL AND (isnan(carbohydrates_100g)
+                               OR carbohydrates_100g < 0 OR carbohydrates_100g > 100))
+                           OR (proteins_100g IS NOT NULL AND (isnan(proteins_100g)
+                               OR proteins_100g < 0 OR proteins_100g > 100))) AS invalid_nutrients,
+       count(*) FILTER (WHERE first_packaging_code_geo IS NULL) AS missing_location,
+       count(*) FILTER (WHERE packaging IS NULL) AS missing_packaging
+FROM latest GROUP BY 1
+"""

@@ -30,6 +30,7 @@ CASES = {
     "csv_stage_roundtrip": (raw.csv_stage_roundtrip_job, raw.CSV_STAGE_ROUNDTRIP_SQL),
     "dump_latest_versions": (dump.dump_latest_versions_job, dump.DUMP_LATEST_VERSIONS_SQL),
     "category_nutrient_profile": (dump.category_nutrient_profile_job, dump.CATEGORY_NUTRIENT_PROFILE_SQL),
+    "category_quality_report": (dump.category_quality_report_job, dump.CATEGORY_QUALITY_REPORT_SQL),
     "packager_location_counts": (dump.packager_location_counts_job, dump.PACKAGER_LOCATION_COUNTS_SQL),
     "packaging_material_counts": (dump.packaging_material_counts_job, dump.PACKAGING_MATERIAL_COUNTS_SQL),
     "duplicate_codes_report": (dump.duplicate_codes_report_job, dump.DUPLICATE_CODES_REPORT_SQL),
