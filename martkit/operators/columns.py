@@ -49,7 +49,9 @@ def dense_row_index(
     """Number rows 0..n-1 without gaps in ``order``; rows tied on it get consecutive numbers.
 
     Rows are range-partitioned on the order and sorted within each partition, so
-    no single task sees more than its range. Each row's position in its partition
+    no single task sees more than its range. By default there are as many ranges
+    as the shuffle setting allows but no more than the input has partitions, so a
+    range is never smaller than an input split. Each row's position in its partition
     comes from ``monotonically_increasing_id`` (partition index in the high bits);
     a one-row-per-partition table of counts gives every partition its offset.
 
@@ -58,7 +60,10 @@ def dense_row_index(
     and numbering then read the same partitions, also after an executor loss.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(configured, df.rdd.getNumPartitions()))
+    n = partitions
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     workspace(df.sparkSession)
     tagged = ranged.select(

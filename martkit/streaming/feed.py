@@ -54,10 +54,32 @@ def dedupe(stream: DataFrame, delay: str = LATE_TOLERANCE) -> DataFrame:
     return stream.withWatermark("updated_at", delay).dropDuplicatesWithinWatermark(["seq"])
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for streaming state: the shuffle setting, at most the cluster's task slots.
+
+    Each state partition is served by one task in every micro-batch and cannot be
+    coalesced later, so more partitions than slots only adds per-batch overhead.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+
+
 def run_to_end(writer, checkpoint: str) -> None:
-    """Process everything available now from the checkpointed position, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    """Process everything available now from the checkpointed position, then stop.
+
+    A new checkpoint records the number of state partitions at its first batch;
+    the query is started with :func:`state_partitions` and the session setting
+    is restored afterwards. Restarts keep the number recorded in the checkpoint.
+    """
+    spark = writer._spark
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions(spark)))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
     if query.exception() is not None:
         raise query.exception()
 
