@@ -86,8 +86,10 @@ def cluster_products(mart: Mart, k: int = 4, seed: int = DEFAULT_SEED) -> tuple[
 def cluster_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every mart product with one of four clusters and stage the labelled rows as CSV."""
     run = run_folder(spark, "cluster_products")
-    labelled, _ = cluster_products(load_mart(spark, data_dir))
+    mart = load_mart(spark, data_dir)
+    labelled, _ = cluster_products(mart)
     staged = materialize(labelled, f"{run}/predictions")
+    mart.rows.unpersist()
     export_csv(staged, f"{run}/predictions_csv", "labelled products")
     return staged
 
@@ -121,6 +123,7 @@ def elbow_first_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ks = list(range(2, 11))
     cents = lloyd_first_k(rows, MART_FEATURES, "id", ks=ks, rounds=10)
     sse = sse_by_k(rows, feature_sql(MART_FEATURES), cents)
+    rows.unpersist()
     return spark.createDataFrame([(k, sse[k]) for k in ks], "k int, sse double")
 
 
