@@ -93,3 +93,14 @@ def test_quarantine_and_upsert_across_a_restart(spark, tables, scratch):
     assert sorted(r["seq"] for r in late.collect()) == sorted(r["seq"] for r in distinct.where(is_late()).collect())
     expected = apply_changes(raw, distinct.where(~is_late()))
     assert rows(table.read().select(*raw.columns)) == rows(expected)
+
+
+def test_streaming_run_restores_the_session_setting(spark, tables, scratch):
+    from martkit.streaming.feed import stream_distinct_changes
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = stream_distinct_changes(
+        spark, read_feed(spark, tables), os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    )
+    assert out.count() > 0
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
