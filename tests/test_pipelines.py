@@ -84,3 +84,21 @@ def test_rescore_relabels_only_changed_ids(spark, odd_tables):
     assert {r["prediction"] for r in out.values()} <= set(
         r[0] for r in read_table(spark, odd_tables, "published_predictions").select("prediction").distinct().collect()
     )
+
+
+def test_chain_reads_an_export_file_with_its_headers(spark, odd_tables, scratch):
+    from pyspark.sql import functions as F
+
+    from martkit.sources.files import csv_sink
+
+    selected = read_table(spark, odd_tables, "selected_products")
+    # the export's header line as the exporting tool writes it: blank index name, hyphenated score
+    renamed = {"id": "", "nutrition_score_fr_100g": "nutrition-score-fr_100g"}
+    export = csv_sink(selected.select(*[F.col(c).alias(renamed.get(c, c)) for c in selected.columns]), os.path.join(scratch, "export"))
+    results = []
+    for name, file, fmt in (("csv", export, "csv"), ("parquet", os.path.join(odd_tables, "selected_products.parquet"), "parquet")):
+        store = os.path.join(scratch, name)
+        loading.raw_table(spark, store).overwrite(read_table(spark, odd_tables, "raw_products"))
+        loading.load_cluster_publish(spark, store, file, file_format=fmt, run=os.path.join(scratch, f"run-{name}"))
+        results.append(sorted(str(tuple(r)) for r in loading.raw_table(spark, store).read().collect()))
+    assert results[0] == results[1]
