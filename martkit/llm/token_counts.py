@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.token_pieces import BLANK_AND_WORD, Pieces, load_tokenizer
+from martkit.llm.token_pieces import TextEncoder
 
 
 def prefix_token_counts(texts: DataFrame, tokenizer: str) -> DataFrame:
@@ -27,22 +27,17 @@ def prefix_token_counts(texts: DataFrame, tokenizer: str) -> DataFrame:
     text that holds a special string, and any text under a sentencepiece .model, is one piece.
     A null or empty text has no pieces. `tokenizer` is a file that every executor can read.
     """
-    schema = texts.select("*", F.lit(None).cast("array<int>").alias("prefix_ends"), F.lit(None).cast("array<int>").alias("prefix_tokens")).schema
+    empty = F.lit(None).cast("array<int>")
+    schema = texts.select("*", empty.alias("prefix_ends"), empty.alias("prefix_tokens")).schema
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, special = load_tokenizer(tokenizer)
-        whole = tokenizer.endswith(".model")
-        lengths = Pieces(encode, len)
+        encoder = TextEncoder.of(tokenizer)
         for batch in batches:
             ends, tokens = [], []
             for text in batch["text"]:
-                text = text or ""
-                if whole or any(s in text for s in special):
-                    pieces = [text] if text else []
-                else:
-                    pieces = BLANK_AND_WORD.findall(text)
+                pieces = encoder.pieces(text)
                 ends.append(list(accumulate(map(len, pieces))))
-                tokens.append(list(accumulate(lengths(pieces))))
+                tokens.append([n // 4 for n in accumulate(map(len, encoder.ids(pieces)))])
             yield batch.assign(prefix_ends=ends, prefix_tokens=tokens)
 
     return texts.mapInPandas(count, schema)

@@ -10,37 +10,15 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from array import array
 
 # Unicode's White_Space, which tokenizers mean by \s; Python's own \s has four more characters.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # A word with the blank before it, or a run of white space up to the last character before a word.
 BLANK_AND_WORD = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
-CACHED_PIECES = 400_000
-CACHED_PIECE_CHARS = 64
-
-
-class Pieces:
-    """Looks up a value for each piece of a text, encoding pieces it has not seen yet.
-
-    `encode` gives the token ids of a string; `value` makes what is kept of them. The memory holds a
-    bounded number of short pieces and starts anew when full; longer pieces are encoded each time.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], value: Callable[[list[int]], object]):
-        self.encode, self.value, self.known = encode, value, {}
-
-    def __call__(self, pieces: list[str]) -> list:
-        found = list(map(self.known.get, pieces))
-        if None not in found:
-            return found
-        new = list({p for p, v in zip(pieces, found, strict=True) if v is None})
-        values = dict(zip(new, map(self.value, self.encode(new)), strict=True))
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        self.known.update((p, v) for p, v in values.items() if len(p) <= CACHED_PIECE_CHARS)
-        return [values[p] if v is None else v for p, v in zip(pieces, found, strict=True)]
+CACHED_PIECES = 1_000_000
+CACHED_PIECE_CHARS = 40
 
 
 def load_tokenizer(path: str):
@@ -61,3 +39,45 @@ def load_tokenizer(path: str):
     tokenizer.no_padding()
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], special
+
+
+class TextEncoder:
+    """Encodes texts by their pieces and remembers the pieces, for all tasks of one Python process.
+
+    The memory holds a bounded number of short pieces and starts anew when full; longer pieces are
+    encoded each time.
+    """
+
+    _shared: dict[str, TextEncoder] = {}
+
+    def __init__(self, path: str):
+        self.encode, self.special = load_tokenizer(path)
+        self.whole = path.endswith(".model")
+        self.known: dict[str, bytes] = {}
+
+    @classmethod
+    def of(cls, path: str) -> TextEncoder:
+        """This process's encoder for a tokenizer file."""
+        if path not in cls._shared:
+            cls._shared[path] = cls(path)
+        return cls._shared[path]
+
+    def pieces(self, text: str | None) -> list[str]:
+        """Splits a text (null: empty) so that its tokens are those of the pieces in a row."""
+        if not text:
+            return []
+        if self.whole or any(s in text for s in self.special):
+            return [text]
+        return BLANK_AND_WORD.findall(text)
+
+    def ids(self, pieces: list[str]) -> list[bytes]:
+        """The token ids of each piece, as little-endian unsigned 32-bit integers."""
+        found = list(map(self.known.get, pieces))
+        if None not in found:
+            return found
+        new = list({p for p, v in zip(pieces, found, strict=True) if v is None})
+        coded = {p: array("I", ids).tobytes() for p, ids in zip(new, self.encode(new), strict=True)}
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        self.known.update((p, v) for p, v in coded.items() if len(p) <= CACHED_PIECE_CHARS)
+        return [coded[p] if v is None else v for p, v in zip(pieces, found, strict=True)]

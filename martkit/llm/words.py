@@ -19,7 +19,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,10 +32,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    steps = np.full(n, base, dtype=np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
+    """The first `n` powers of a base, kept between calls."""
+    if len(_POWERS.get(int(base), ())) < n:
+        steps = np.full(max(n, CHUNK_BYTES + 2), base, dtype=np.uint64)
+        steps[0] = 1
+        _POWERS[int(base)] = np.multiply.accumulate(steps)
+    return _POWERS[int(base)][:n]
 
 
 def chunks(texts: list[str | None], most: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
@@ -79,10 +85,18 @@ def hash_words(joined: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of `width` consecutive word hashes (none if there are fewer)."""
-    n = len(words) - width + 1
-    if n <= 0:
-        return np.empty(0, dtype=np.uint64)
-    total = np.zeros(n, dtype=np.uint64)
+    return hash_windows_at(words, np.arange(max(0, len(words) - width + 1)), width)
+
+
+def hash_windows_at(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The same for the runs that begin at `starts` only."""
+    total = np.zeros(len(starts), dtype=np.uint64)
     for i in range(width):
-        total = total * _BASE + words[i : i + n]
+        total = total * _BASE + words[starts + i]
     return mix(total)
+
+
+def text_words(texts: list[bytes], word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word, words per text)."""
+    joined, starts, ends, counts = split_words(texts, word_bytes)
+    return hash_words(joined, starts, ends), counts
