@@ -7,7 +7,6 @@ look-ups: no text is encoded again.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -15,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.token_pieces import TextEncoder
+from martkit.llm.token_pieces import TextEncoder, tokenizer_file
 
 
 def prefix_token_counts(texts: DataFrame, tokenizer: str) -> DataFrame:
@@ -68,4 +67,4 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
 
 def count_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))

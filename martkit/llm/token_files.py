@@ -8,7 +8,6 @@ bytes (1 to 4) each takes in the data; frequent tokens have small ranks and take
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.token_pieces import TextEncoder
+from martkit.llm.token_pieces import TextEncoder, tokenizer_file
 from martkit.session import run_folder
 
 # Byte lengths of the four ranks that each control byte stands for.
@@ -156,6 +155,6 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_token: int = 1, order:
 
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).select(
+    return encode_documents(docs, tokenizer_file("word_bpe_49k.json")).select(
         "doc_id", "start", "n_tokens", "ids_crc32"
     )

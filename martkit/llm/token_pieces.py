@@ -21,6 +21,11 @@ CACHED_PIECES = 1_000_000
 CACHED_PIECE_CHARS = 40
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def load_tokenizer(path: str):
     """(encode, special strings) of a `tokenizers` .json file or a `sentencepiece` .model file.
 
