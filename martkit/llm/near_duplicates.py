@@ -150,28 +150,41 @@ def _candidates(met: DataFrame, similarity: int) -> DataFrame:
 
 
 def similar_groups(sets: list[np.ndarray], similarity: int) -> np.ndarray:
-    """For each set the index of the first set that it is connected with by similar pairs."""
+    """For each set the index of the first set that it is connected with by similar pairs.
+
+    Similar sets share one of their rarest shingles, so a set is compared only with those that do.
+    """
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
     shingles, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    rarity = np.empty(len(shingles), dtype=np.int64)
+    rarity[np.argsort(np.bincount(flat), kind="stable")] = np.arange(len(shingles))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    flat = rarity[flat]
+    flat = flat[np.lexsort((flat, owner))]
     begins = np.cumsum(sizes) - sizes
-    root, left = np.full(len(sets), -1), np.arange(len(sets))
-    pool, marked = flat, np.zeros(len(shingles), dtype=bool)
+    prefix = sizes - -(-similarity * sizes // 100) + 1
+    in_prefix = np.arange(len(flat)) - begins[owner] < prefix[owner]
+    by_shingle = np.argsort(flat[in_prefix], kind="stable")
+    holders = owner[in_prefix][by_shingle]
+    cuts = np.searchsorted(flat[in_prefix][by_shingle], np.arange(len(shingles) + 1))
+    root, marked = np.full(len(sets), -1), np.zeros(len(shingles), dtype=bool)
     for first in range(len(sets)):
         if root[first] >= 0:
             continue
         root[first], todo = first, [first]
         while todo:
             at = todo.pop()
-            if (root[left] >= 0).any():
-                stays = root[left] < 0
-                pool, left = pool[np.repeat(stays, sizes[left])], left[stays]
-            if not len(left):
-                break
             own = flat[begins[at] : begins[at] + sizes[at]]
+            near = np.concatenate([holders[cuts[s] : cuts[s + 1]] for s in own[: prefix[at]]])
+            near = np.unique(near[root[near] < 0])
+            if not len(near):
+                continue
+            ends = np.cumsum(sizes[near])
+            places = np.repeat(begins[near] - ends + sizes[near], sizes[near]) + np.arange(ends[-1])
             marked[own] = True
-            both = np.add.reduceat(marked[pool], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
+            both = np.add.reduceat(marked[flat[places]], ends - sizes[near], dtype=np.int64)
             marked[own] = False
-            near = left[100 * both >= similarity * (sizes[left] + sizes[at] - both)]
+            near = near[100 * both >= similarity * (sizes[near] + sizes[at] - both)]
             root[near] = first
             todo += near.tolist()
     return root
