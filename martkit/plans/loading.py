@@ -11,6 +11,8 @@ is lost, doubled or half written.
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,6 +119,20 @@ def _stage_done(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _once(spark: SparkSession, run: str, stage: str, write: Callable[[str], None]) -> str:
+    """Folder that a stage has written completely, running ``write`` unless an earlier call finished it.
+
+    Every attempt writes to a folder of its own and is recorded after all of its writes, so
+    what a stopped attempt left is never read and never in the way.
+    """
+    record = f"{run}/{stage}-finished"
+    if not _stage_done(spark, record):
+        folder = f"{run}/{stage}-{uuid.uuid4().hex[:12]}"
+        write(folder)
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").json(record)
+    return spark.read.schema("folder string").json(record).first()["folder"]
+
+
 def load_cluster_publish(
     spark: SparkSession,
     store: str,
@@ -131,31 +147,28 @@ def load_cluster_publish(
 ) -> DataFrame:
     """Load the file, build the mart, cluster it and publish the labels, restartable by stage.
 
-    Each finished stage leaves a committed folder under ``run``; calling again
-    with the same ``run`` skips finished stages and resumes at the first
-    unfinished one.
+    Every call loads its file anew, unless ``run`` names the run folder of a stopped call:
+    then finished stages are skipped and the first unfinished one starts over. The mart and
+    the labels are also written as CSV, next to their Parquet rows.
     """
-    run = run or f"{store}/_runs/{namespace}-{table}"
+    run = run or f"{store}/_runs/{namespace}-{table}-{uuid.uuid4().hex[:12]}"
     raw = raw_table(spark, store, namespace, table)
     out = prediction_table(spark, store, namespace, predictions)
-    loaded_mark, mart_stage, labelled_stage, published_mark = (
-        f"{run}/loaded", f"{run}/mart", f"{run}/labelled", f"{run}/published"
-    )
-    if not _stage_done(spark, loaded_mark):
-        ingest(raw, read_ingest_file(spark, file, file_format))
-        spark.createDataFrame([(raw.version(),)], "version long").write.mode("errorifexists").json(loaded_mark)
-    if not _stage_done(spark, mart_stage):
-        mart = build_mart(raw.read())
-        mart.rows.write.mode("errorifexists").parquet(mart_stage)
-        export_csv(spark.read.parquet(mart_stage), f"{run}/mart_csv", "mart")
-    if not _stage_done(spark, labelled_stage):
-        rows = spark.read.parquet(mart_stage)
+
+    def write_mart(folder: str) -> None:
+        build_mart(raw.read()).rows.write.parquet(f"{folder}/rows")
+        export_csv(spark.read.parquet(f"{folder}/rows"), f"{folder}/csv", "mart")
+
+    def write_labelled(folder: str) -> None:
+        rows = spark.read.parquet(f"{mart}/rows")
         labelled, _ = cluster_products(Mart(rows=rows, labelled=rows, dictionary=rows, fill=None), seed=seed)
-        labelled.write.mode("errorifexists").parquet(labelled_stage)
-        export_csv(spark.read.parquet(labelled_stage), f"{run}/labelled_csv", "labelled products")
-    if not _stage_done(spark, published_mark):
-        publish(out, spark.read.parquet(labelled_stage))
-        spark.createDataFrame([(out.version(),)], "version long").write.mode("errorifexists").json(published_mark)
+        labelled.write.parquet(f"{folder}/rows")
+        export_csv(spark.read.parquet(f"{folder}/rows"), f"{folder}/csv", "labelled products")
+
+    _once(spark, run, "loaded", lambda _: ingest(raw, read_ingest_file(spark, file, file_format)))
+    mart = _once(spark, run, "mart", write_mart)
+    labelled = _once(spark, run, "labelled", write_labelled)
+    _once(spark, run, "published", lambda _: publish(out, spark.read.parquet(f"{labelled}/rows")))
     return out.read()
 
 

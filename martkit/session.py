@@ -47,7 +47,6 @@ def workspace(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs on {master}")
     root = tempfile.mkdtemp(prefix="martkit-")
-    spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -1,11 +1,10 @@
 """Streaming jobs over the change feed: dedupe, event-time upserts, quarantine, counts and scoring.
 
-The feed is read as a file stream with its declared schema. Redeliveries are
-dropped by ``dropDuplicatesWithinWatermark`` on ``seq`` with a watermark on the
-event time ``updated_at``; the delay (11 days by default) covers changes that
-arrive up to 10 days late, and bounds the dedupe state. Sinks are either the
-exactly-once file sink or ``foreachBatch`` writes that are idempotent per
-micro-batch, so a restart from the checkpoint loses and repeats nothing.
+The feed is read as a file stream with its declared schema. Redeliveries are dropped
+by ``seq``, with no limit on how late a change may come: the seen numbers are kept for
+good, so long-running streams should use the RocksDB state store. Sinks are either the
+exactly-once file sink or ``foreachBatch`` writes that are idempotent per micro-batch,
+so a restart from the checkpoint loses and repeats nothing.
 """
 
 from __future__ import annotations
@@ -30,8 +29,6 @@ from martkit.sources.tables import KeyedTable, reduce_to_key
 log = logging.getLogger("martkit")
 
 RAW_COLUMNS = RAW_PRODUCTS.fieldNames()
-# Watermark delay on updated_at: changes may arrive up to 10 days after they were made.
-LATE_TOLERANCE = "11 days"
 
 # The raw table as maintained by a stream: raw columns plus the event order of the change that wrote the row.
 STREAM_RAW = T.StructType(
@@ -49,37 +46,19 @@ def read_feed(spark: SparkSession, folder: str, pattern: str = "product_updates.
     return reader.parquet(folder)
 
 
-def dedupe(stream: DataFrame, delay: str = LATE_TOLERANCE) -> DataFrame:
-    """Each ``seq`` once; redeliveries are identical rows, so any copy may pass."""
-    return stream.withWatermark("updated_at", delay).dropDuplicatesWithinWatermark(["seq"])
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for streaming state: the shuffle setting, at most the cluster's task slots.
-
-    Each state partition is served by one task in every micro-batch and cannot be
-    coalesced later, so more partitions than slots only adds per-batch overhead.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+def dedupe(stream: DataFrame) -> DataFrame:
+    """Each ``seq`` once, however late; redeliveries are identical rows, so any copy may pass."""
+    return stream.dropDuplicates(["seq"])
 
 
 def run_to_end(writer, checkpoint: str) -> None:
     """Process everything available now from the checkpointed position, then stop.
 
-    A new checkpoint records the number of state partitions at its first batch;
-    the query is started with :func:`state_partitions` and the session setting
-    is restored afterwards. Restarts keep the number recorded in the checkpoint.
+    A new checkpoint records the session's shuffle partitions as its number of state
+    partitions, and restarts keep it; set it for the cluster that the stream will need.
     """
-    spark = writer._spark
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions(spark)))
-    try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        query.awaitTermination()
-    finally:
-        spark.conf.set(key, before)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -105,14 +84,14 @@ def upsert_by_event_time(table: KeyedTable, changes: DataFrame) -> None:
 
 
 def stream_ingest_updates(
-    spark: SparkSession, table: KeyedTable, feed: DataFrame, checkpoint: str, delay: str = LATE_TOLERANCE
+    spark: SparkSession, table: KeyedTable, feed: DataFrame, checkpoint: str
 ) -> DataFrame:
     """Upsert each micro-batch of distinct changes into ``table`` by event time; returns raw columns."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
         upsert_by_event_time(table, batch)
 
-    run_to_end(dedupe(feed, delay).writeStream.foreachBatch(apply), checkpoint)
+    run_to_end(dedupe(feed).writeStream.foreachBatch(apply), checkpoint)
     return table.read().select(*RAW_COLUMNS)
 
 
@@ -123,14 +102,14 @@ def stream_ingest_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_distinct_changes(
-    spark: SparkSession, feed: DataFrame, out: str, checkpoint: str, delay: str = LATE_TOLERANCE
+    spark: SparkSession, feed: DataFrame, out: str, checkpoint: str
 ) -> DataFrame:
     """Pass each change of ``feed`` on once into an exactly-once Parquet sink at ``out``.
 
     Seen ``seq`` values live in the checkpointed dedupe state, so a redelivery
     that arrives after a restart is still dropped.
     """
-    run_to_end(dedupe(feed, delay).writeStream.format("parquet").option("path", out), checkpoint)
+    run_to_end(dedupe(feed).writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.schema(PRODUCT_UPDATES).parquet(out)
 
 
@@ -161,7 +140,6 @@ def stream_late_changes(
     quarantine: KeyedTable,
     table: KeyedTable,
     checkpoint: str,
-    delay: str = LATE_TOLERANCE,
 ) -> DataFrame:
     """Late changes go to ``quarantine`` keyed by seq; the others are upserted into ``table`` by event time.
 
@@ -176,7 +154,7 @@ def stream_late_changes(
         )
         upsert_by_event_time(table, batch.where(~late))
 
-    run_to_end(dedupe(feed, delay).writeStream.foreachBatch(route), checkpoint)
+    run_to_end(dedupe(feed).writeStream.foreachBatch(route), checkpoint)
     return quarantine.read()
 
 
@@ -211,17 +189,16 @@ def hourly_pairs_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def stream_hourly_counts(
-    spark: SparkSession, feed: DataFrame, pairs: KeyedTable, checkpoint: str, delay: str = LATE_TOLERANCE
+    spark: SparkSession, feed: DataFrame, pairs: KeyedTable, checkpoint: str
 ) -> DataFrame:
     """Distinct changes and products per event-time hour, late changes counted in their hour.
 
     The stream keeps a running count per (hour, product) after dedupe; each
     update replaces that pair's row in ``pairs``, and the hourly totals are its
-    sums and pair counts. State for an hour is dropped once the watermark is
-    ``delay`` past it.
+    sums and pair counts. Counts are kept for good, as a change may come at any time.
     """
     counted = (
-        dedupe(feed, delay)
+        dedupe(feed)
         .groupBy(F.window("updated_at", "1 hour").alias("w"), "id")
         .agg(F.count(F.lit(1)).alias("changes"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "id", "changes")

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 
 from martkit.plans import clustering, loading
 from martkit.plans.mart import build_mart
@@ -47,11 +48,34 @@ def test_chain_restarts_from_finished_stages(spark, odd_tables, scratch):
     again = by_id(loading.load_cluster_publish(spark, store, file, file_format="parquet", run=run))
     assert loading.prediction_table(spark, store).version() == version
     assert again == first
-    mart_rows = by_id(spark.read.parquet(os.path.join(run, "mart")))
+    mart_rows = by_id(spark.read.parquet(os.path.join(run, "mart-*", "rows")))
     published = by_id(read_table(spark, odd_tables, "published_predictions"))
     assert_mart_rows_published(first, mart_rows, published)
 
 
+def test_chain_resumes_a_half_written_stage_and_loads_the_next_file(spark, odd_tables, scratch, monkeypatch):
+    store, run = os.path.join(scratch, "store"), os.path.join(scratch, "run")
+    loading.raw_table(spark, store).overwrite(read_table(spark, odd_tables, "raw_products"))
+    file = os.path.join(odd_tables, "selected_products.parquet")
+    export, calls = loading.export_csv, []
+
+    def stopped(df, path, what):
+        calls.append(path)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(loading, "export_csv", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        loading.load_cluster_publish(spark, store, file, file_format="parquet", run=run)
+    monkeypatch.setattr(loading, "export_csv", export)
+    resumed = by_id(loading.load_cluster_publish(spark, store, file, file_format="parquet", run=run))
+    assert len(calls) == 1 and resumed
+    assert spark.read.option("header", True).csv(os.path.join(run, "labelled-*", "csv")).count() > 0
+    # a made-up next file with one new product, loaded by a plain second call
+    one = spark.read.parquet(file).dropna().limit(1).selectExpr("-5L as id", "* except (id)")
+    one.write.parquet(os.path.join(scratch, "next"))
+    assert -5 in by_id(loading.load_cluster_publish(spark, store, os.path.join(scratch, "next"), file_format="parquet"))
+
+
 def test_cluster_to_table_laws(spark, tables, scratch):
     out = loading.cluster_to_table(spark, os.path.join(scratch, "store"), read_table(spark, tables, "product_dump"))
     rows = out.collect()

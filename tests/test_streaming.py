@@ -104,3 +104,36 @@ def test_streaming_run_restores_the_session_setting(spark, tables, scratch):
     )
     assert out.count() > 0
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_changes_delivered_newest_first_are_all_kept(spark, tables, scratch):
+    from martkit.plans.changes import is_late
+    from martkit.streaming.feed import (
+        hourly_pairs_table,
+        quarantine_table,
+        stream_distinct_changes,
+        stream_hourly_counts,
+        stream_late_changes,
+    )
+
+    updates = read_table(spark, tables, "product_updates")
+    raw = read_table(spark, tables, "raw_products")
+    distinct = updates.dropDuplicates(["seq"])
+    feed_dir = os.path.join(scratch, "feed")
+    cut = updates.approxQuantile("seq", [0.5], 0.0)[0]
+    table = stream_raw_table(spark, os.path.join(scratch, "raw"), raw)
+    on_time = stream_raw_table(spark, os.path.join(scratch, "on_time"), raw)
+    quarantine = quarantine_table(spark, os.path.join(scratch, "quarantine"))
+    pairs = hourly_pairs_table(spark, os.path.join(scratch, "pairs"))
+    for part, delivered in (("a", F.col("seq") > cut), ("b", F.col("seq") <= cut)):
+        updates.where(delivered).coalesce(1).write.parquet(os.path.join(feed_dir, part))
+        feed = read_feed(spark, feed_dir + "/*", pattern="part-*.parquet")
+        place = lambda name: os.path.join(scratch, name)
+        ingested = stream_ingest_updates(spark, table, feed, place("chk1"))
+        passed = stream_distinct_changes(spark, feed, place("out"), place("chk2"))
+        hourly = stream_hourly_counts(spark, feed, pairs, place("chk3"))
+        late = stream_late_changes(spark, feed, quarantine, on_time, place("chk4"))
+    assert rows(ingested) == rows(apply_changes(raw, distinct))
+    assert rows(passed.select("seq")) == rows(distinct.select("seq"))
+    assert hourly.agg(F.sum("changes")).first()[0] == distinct.count()
+    assert rows(late.select("seq")) == rows(distinct.where(is_late()).select("seq"))
