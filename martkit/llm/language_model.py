@@ -10,6 +10,7 @@ counts of its distinct words and pairs, dealt by hash over all tasks, and gets t
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from martkit.session import run_folder
 FOLDS = 10
 HELD_OUT_FOLD, TUNING_FOLD = 0, 1
 END = np.uint64(0x656E64)  # the hash of the end of a text, which also stands before its first word
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 FREQUENCY_BUCKETS = 16
 STEPS_PER_OCTAVE = 4
 ROUNDS = 100
@@ -58,7 +59,7 @@ def _chunked(docs: DataFrame) -> DataFrame:
                                 "held_out": [(own["fold"] == HELD_OUT_FOLD).to_numpy()],
                                 "sizes": [counts.astype(np.int64) + 1],
                                 "words": [known.tobytes()],
-                                "numbers": [numbers.astype("<u4").tobytes()],
+                                "numbers": [zlib.compress(numbers.astype("<u4").tobytes(), 1)],
                             }
                         )
                         made, held, size, first = made + 1, [], 0, done
@@ -72,7 +73,7 @@ class Chunk:
     """A chunk's tokens, and the distinct words and pairs that it needs counts of."""
 
     def __init__(self, row: pd.Series):
-        self.words, numbers = np.frombuffer(row["words"], dtype="<u8"), np.frombuffer(row["numbers"], dtype="<u4")
+        self.words, numbers = np.frombuffer(row["words"], dtype="<u8"), np.frombuffer(zlib.decompress(row["numbers"]), dtype="<u4")
         self.numbers = numbers.astype(np.int64)
         self.sizes = np.array(row["sizes"], dtype=np.int64)
         self.doc_ids, self.held_out = np.array(row["doc_ids"]), np.array(row["held_out"], dtype=bool)
