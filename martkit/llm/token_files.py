@@ -21,7 +21,6 @@ from martkit.session import run_folder
 
 # Byte lengths of the four ranks that each control byte stands for.
 LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)], dtype=np.int64)
-COUNTED_AT_ONCE = 1_000_000
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -46,31 +45,20 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks
 
 
-def token_frequencies(texts: DataFrame, tokenizer: str, end_token: int) -> DataFrame:
-    """(token, n): how often each token id occurs in all texts, counting one end token per text."""
+def token_frequencies(encoded: DataFrame) -> DataFrame:
+    """(token, n): how often each token id occurs in `ids`, each task sending only its own sums."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder.of(tokenizer)
-        total, held, size = np.zeros(end_token + 1, dtype=np.int64), [], 0
-
-        def add(total: np.ndarray) -> np.ndarray:
-            found = np.bincount(np.frombuffer(b"".join(held), dtype="<u4"), minlength=len(total))
-            found[: len(total)] += total
-            return found
-
+        total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                pieces = encoder.pieces(text)
-                held += encoder.ids(pieces)
-                size += len(pieces)
-                total[end_token] += 1
-                if size > COUNTED_AT_ONCE:
-                    total, held, size = add(total), [], 0
-        total = add(total)
+            for ids in batch["ids"]:
+                found = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(total))
+                found[: len(total)] += total
+                total = found
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"token": seen, "n": total[seen]})
 
-    return texts.select("text").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return encoded.select("ids").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def write_tokens(texts: DataFrame, folder: str, tokenizer: str, end_token: int, order: list[str]) -> None:
@@ -79,26 +67,35 @@ def write_tokens(texts: DataFrame, folder: str, tokenizer: str, end_token: int,
     Each text (null: empty) ends with `end_token`. The `order` columns are stored with the tokens,
     others are not; rows that are equal in them keep a fixed order by their tokens. `tokenizer` is a
     file that every executor can read. Nothing but the vocabulary's ranks reaches the driver.
+
+    Texts are encoded once, into a table in a run folder of its own; ranking, sorting and packing read that.
     """
     spark = texts.sparkSession
-    texts = texts.select(*order, "text")
-    frequencies = token_frequencies(texts, tokenizer, end_token).toPandas()  # a row per known token id
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, end = TextEncoder.of(tokenizer), np.array([end_token], dtype="<u4").tobytes()
+        for batch in batches:
+            ids = [b"".join(encoder.ids(encoder.pieces(text))) + end for text in batch["text"]]
+            yield batch.drop(columns="text").assign(ids=ids)
+
+    columns = lambda df, *more: df.select(*order, *[F.lit(None).cast(t).alias(c) for c, t in more]).schema
+    encoded_folder = f"{run_folder(spark, 'encoded')}/ids"
+    encoded = texts.select(*order, "text").mapInPandas(encode, columns(texts, ("ids", "binary")))
+    encoded.write.option("compression", "zstd").parquet(encoded_folder)
+    encoded = spark.read.schema(encoded.schema).parquet(encoded_folder)
+
+    frequencies = token_frequencies(encoded).toPandas()  # a row per known token id
     ranked = frequencies.sort_values(["n", "token"], ascending=[False, True])["token"].to_numpy(dtype=np.int64)
     rank_of = np.zeros(max([end_token, *ranked]) + 1, dtype="<u4")
     rank_of[ranked] = np.arange(len(ranked))
     vocabulary = pd.DataFrame({"token": ranked, "rank": np.arange(len(ranked))})
     spark.createDataFrame(vocabulary, "token long, rank long").coalesce(1).write.parquet(f"{folder}/vocabulary")
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder.of(tokenizer), np.array([end_token], dtype="<u4").tobytes()
+    def pack_ranks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes, packed = [], []
-            for text in batch["text"]:
-                ids = np.frombuffer(b"".join(encoder.ids(encoder.pieces(text))) + end, dtype="<u4")
-                sizes.append(len(ids))
-                packed.append(pack(rank_of[ids]))
-            yield batch.drop(columns="text").assign(
-                n_tokens=sizes, control=[c for c, _ in packed], data=[d for _, d in packed]
+            packed = [pack(rank_of[np.frombuffer(ids, dtype="<u4")]) for ids in batch["ids"]]
+            yield batch.drop(columns="ids").assign(
+                n_tokens=batch["ids"].map(len) // 4, control=[c for c, _ in packed], data=[d for _, d in packed]
             )
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,10 +105,9 @@ def write_tokens(texts: DataFrame, folder: str, tokenizer: str, end_token: int,
             yield batch.assign(part=part, start_in_part=ends - batch["n_tokens"])
             start = int(ends.iloc[-1]) if len(ends) else start
 
-    columns = lambda df, *more: df.select(*order, *[F.lit(None).cast(t).alias(c) for c, t in more]).schema
     tokens = [("n_tokens", "long"), ("control", "binary"), ("data", "binary")]
     (
-        texts.mapInPandas(encode, columns(texts, *tokens))
+        encoded.mapInPandas(pack_ranks, columns(texts, *tokens))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order, "data")
         .mapInPandas(place, columns(texts, *tokens, ("part", "long"), ("start_in_part", "long")))
