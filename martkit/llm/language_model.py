@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.words import BLANK_SEPARATED, chunks, hash_windows, text_words
-from martkit.plans.stages import materialize
 from martkit.session import run_folder
 
 FOLDS = 10
@@ -32,6 +31,17 @@ STEPS_PER_OCTAVE = 4
 ROUNDS = 100
 
 
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all second bytes and so on; small numbers then compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_planes(raw: bytes, kind: str) -> np.ndarray:
+    """The numbers of type `kind` that `to_planes` was given."""
+    planes = np.frombuffer(raw, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _chunked(docs: DataFrame) -> DataFrame:
     """Texts as runs of word numbers, with the hash of each number; tuning texts in chunks of their own."""
 
@@ -105,7 +115,7 @@ def _requests(chunked: DataFrame, parts: int) -> DataFrame:
                         "part": np.arange(parts),
                         "n_words": [int((at < n_words).sum()) for at in cut],
                         "keys": [chunk.keys[at].tobytes() for at in cut],
-                        "own": [chunk.own[at].astype("<u4").tobytes() for at in cut],
+                        "own": [to_planes(chunk.own[at].astype("<u4")) for at in cut],
                     }
                 )
 
@@ -115,7 +125,7 @@ def _requests(chunked: DataFrame, parts: int) -> DataFrame:
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     """Sums of the chunks' own counts, in the order that each chunk asked; `distinct` words on the first."""
     keys = [np.frombuffer(k, dtype="<u8") for k in rows["keys"]]
-    own = np.concatenate([np.frombuffer(c, dtype="<u4") for c in rows["own"]])
+    own = np.concatenate([from_planes(c, "<u4") for c in rows["own"]])
     known, at = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(at, weights=own, minlength=len(known)).astype("<u8")
     cuts = np.cumsum([len(k) for k in keys])[:-1]
@@ -126,7 +136,7 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     distinct = np.zeros(len(rows), dtype=np.int64)
     distinct[0] = (is_word & (total > 0)).sum()
     return pd.DataFrame(
-        {"chunk": rows["chunk"], "part": rows["part"], "distinct": distinct, "counts": [total[a].tobytes() for a in answers]}
+        {"chunk": rows["chunk"], "part": rows["part"], "distinct": distinct, "counts": [to_planes(total[a]) for a in answers]}
     )
 
 
@@ -134,7 +144,7 @@ def _counts(chunk: Chunk, answers: pd.DataFrame, parts: int) -> np.ndarray:
     """The answers put back in the order of the chunk's keys."""
     part, out = chunk.parts(parts), np.zeros(len(chunk.keys), dtype=np.int64)
     order = np.argsort(part, kind="stable")
-    out[order] = np.concatenate([np.frombuffer(c, dtype="<u8") for c in answers.sort_values("part")["counts"]])
+    out[order] = np.concatenate([from_planes(c, "<u8") for c in answers.sort_values("part")["counts"]])
     return out
 
 
@@ -184,7 +194,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     answers = _requests(chunked, parts).groupBy("part").applyInPandas(
         _answer, "chunk long, part long, distinct long, counts binary"
     )
-    answers = materialize(answers, f"{folder}/counts")
+    answers.write.option("compression", "zstd").parquet(f"{folder}/counts")
+    answers = spark.read.parquet(f"{folder}/counts")
     v = answers.agg(F.sum("distinct")).first()[0] or 0
     training = F.expr("aggregate(zip_with(sizes, held_out, (n, h) -> if(h, 0L, n)), 0L, (a, b) -> a + b)")
     n = chunked.agg(F.sum(training)).first()[0] or 0

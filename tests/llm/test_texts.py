@@ -102,6 +102,12 @@ def test_benchmark_runs_are_found_exactly(spark, documents):
         }
 
 
+def test_byte_planes_come_back():
+    for kind in ("<u4", "<u8"):
+        for numbers in (np.array([0, 1, 255, 256, 2**31], dtype=kind), np.array([], dtype=kind)):
+            assert language_model.from_planes(language_model.to_planes(numbers), kind).tolist() == numbers.tolist()
+
+
 def test_language_model_counts_and_gain(spark):
     texts = [(i, " ".join(f"w{(i + k) % 7} then" for k in range(50))) for i in range(200)] + [(900, None)]
     rows = language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()
