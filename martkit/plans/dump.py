@@ -18,7 +18,6 @@ from martkit.functions.text import is_blank, lowercase, nfc, parse_decimal, roun
 from martkit.operators.columns import dense_row_index, surrogate_id
 from martkit.operators.encoding import alphabetical_dictionary, apply_dictionary
 from martkit.operators.frequency import drop_incomplete, fill_nulls, mode_values
-from martkit.operators.sizing import bounded_broadcast
 from martkit.plans.stages import materialize
 from martkit.schemas import DUMP_USED, PRODUCT_DUMP
 from martkit.session import run_folder
@@ -34,12 +33,13 @@ def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_dump")
 
 
-def latest_versions(dump: DataFrame) -> DataFrame:
+def latest_versions(dump: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per code: the largest ``last_modified_t``, then the largest ``created_t``.
 
-    Rows still tied compare on their remaining columns, so the pick is deterministic.
+    Rows still tied compare on their remaining columns, so the pick is deterministic. Name the
+    ``columns`` that are needed: the whole row is one aggregated value, from which Spark can't prune.
     """
-    others = [c for c in dump.columns if c not in ("code", "last_modified_t", "created_t")]
+    others = [c for c in columns or dump.columns if c not in ("code", "last_modified_t", "created_t")]
     row = F.struct("last_modified_t", "created_t", *others)
     best = dump.groupBy("code").agg(F.max(row).alias("_r"))
     return best.select("code", *[F.col(f"_r.{c}").alias(c) for c in others], "_r.created_t", "_r.last_modified_t")
@@ -55,7 +55,8 @@ def _avg_present(c: str) -> Column:
 
 
 def category_nutrient_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_versions(_dump(spark, data_dir))
+    nutrients = ["fat_100g", "carbohydrates_100g", "proteins_100g", "nutrition_score_fr_100g"]
+    latest = latest_versions(_dump(spark, data_dir), ["main_category", *nutrients])
     return latest.groupBy("main_category").agg(
         F.count(F.lit(1)).alias("products"),
         _avg_present("fat_100g").alias("avg_fat"),
@@ -66,32 +67,27 @@ def category_nutrient_profile_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def packager_location_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_versions(_dump(spark, data_dir))
+    latest = latest_versions(_dump(spark, data_dir), [GEO, "emb_codes"])
     return latest.groupBy(GEO).agg(
         F.count(F.lit(1)).alias("products"), F.count_distinct("emb_codes").alias("packager_codes")
     )
 
 
-def packaging_materials(df: DataFrame, key: str = "code") -> DataFrame:
-    """``(key, material)`` pairs: comma pieces trimmed, lower-cased and NFC-composed, empties dropped.
+def packaging_material_counts(products: DataFrame) -> DataFrame:
+    """``(material, products)``: comma pieces trimmed, lower-cased and NFC-composed, empties dropped.
 
-    Normalisation runs in Python (Spark has no NFC), so it is applied once per
-    distinct raw piece and the result joined back; the Python work grows with the
-    vocabulary, not with the rows.
+    A product has one packaging text, so products are counted per text first; each distinct text is
+    then split and normalised once (in Python, as Spark has no NFC) and passes its count on.
     """
-    pieces = df.where(F.col("packaging").isNotNull()).select(
-        key, F.explode(F.split("packaging", ",")).alias("piece")
-    )
-    vocabulary = pieces.select("piece").distinct()
-    normal = vocabulary.select("piece", nfc(lowercase(F.regexp_replace("piece", r"^\s+|\s+$", ""))).alias("material"))
-    normal = normal.where(F.length("material") > 0)
-    return pieces.join(bounded_broadcast(normal), "piece").select(key, "material")
+    texts = products.where(F.col("packaging").isNotNull()).groupBy("packaging").agg(F.count(F.lit(1)).alias("n"))
+    pieces = texts.select("packaging", "n", F.explode(F.split("packaging", ",")).alias("piece"))
+    material = nfc(lowercase(F.regexp_replace("piece", r"^\s+|\s+$", "")))
+    pairs = pieces.select("packaging", "n", material.alias("material")).where(F.length("material") > 0).distinct()
+    return pairs.groupBy("material").agg(F.sum("n").alias("products"))
 
 
 def packaging_material_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_versions(_dump(spark, data_dir))
-    pairs = packaging_materials(latest).distinct()
-    return pairs.groupBy("material").agg(F.count(F.lit(1)).alias("products"))
+    return packaging_material_counts(latest_versions(_dump(spark, data_dir), ["packaging"]))
 
 
 def duplicate_codes_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,9 +377,10 @@ def category_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame
     Nutrient ranges are the raw-table rules: fat, carbohydrates and proteins NULL
     or within 0..100 g (NaN fails). Categories compare as exact text, NULL a group.
     """
-    latest = latest_versions(_dump(spark, data_dir))
+    nutrients = ["fat_100g", "carbohydrates_100g", "proteins_100g"]
+    latest = latest_versions(_dump(spark, data_dir), ["main_category", "packaging", GEO, *nutrients])
     bad = None
-    for c in ("fat_100g", "carbohydrates_100g", "proteins_100g"):
+    for c in nutrients:
         x = F.col(c)
         fails = x.isNotNull() & (F.isnan(x) | (x < 0) | (x > 100))
         bad = fails if bad is None else (bad | fails)

@@ -56,11 +56,10 @@ def conform_schema(df: DataFrame, schema: T.StructType, not_null: Sequence[str]
             )
         elif source != field.dataType:
             value = value.cast(field.dataType)
-        if field.name in not_null:
-            value = F.when(F.col(f"`{field.name}`").isNull(), F.raise_error(F.lit(f"NULL {field.name}"))).otherwise(
-                value
-            )
         out.append(value.alias(field.name))
+    for name in not_null:  # a filter, since Spark skips the checks of columns that nobody reads
+        missing = F.raise_error(F.lit(f"NULL {name}")).cast("boolean")
+        df = df.where(F.when(F.col(f"`{name}`").isNull(), missing).otherwise(True))
     return df.select(*out)
 
 

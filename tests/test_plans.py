@@ -1,5 +1,7 @@
 """Plan checks: work stays in the JVM, scans are pruned and filtered, no whole-table single task."""
 
+import pytest
+
 from martkit.plans import changes, dump, mart, raw
 
 
@@ -28,6 +30,20 @@ def test_latest_versions_aggregate_partially(spark, tables):
     assert "partial_max" in text and "Window" not in text
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        dump.category_nutrient_profile_job,
+        dump.category_quality_report_job,
+        dump.packager_location_counts_job,
+        dump.packaging_material_counts_job,
+    ],
+)
+def test_dump_profiles_scan_once_and_only_what_they_need(spark, tables, job):
+    text = plan(job(spark, tables))
+    assert "ingredients_text" not in text and text.count("FileScan") == 1
+
+
 def test_preview_is_a_top_k(spark, tables):
     assert "TakeOrderedAndProject" in plan(raw.preview_first_rows_job(spark, tables))
 

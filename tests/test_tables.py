@@ -50,6 +50,13 @@ def test_null_key_and_out_of_range_fail(spark, scratch):
         conform_schema(spark.createDataFrame([(8_589_934_592,)], "id long"), narrow).collect()
 
 
+def test_null_key_fails_even_when_nobody_reads_it(spark):
+    rows = conform_schema(spark.createDataFrame([(None, "x"), (1, "y")], SCHEMA), SCHEMA, not_null=["id"])
+    for read in (rows, rows.drop("id")):
+        with pytest.raises(Exception, match="NULL id"):
+            read.count()
+
+
 def test_event_order_keeps_newer_stored_row(spark, scratch):
     schema = T.StructType(SCHEMA.fields + [T.StructField("t", T.LongType())])
     t = KeyedTable(spark, os.path.join(scratch, "ev"), schema, ["id"])
