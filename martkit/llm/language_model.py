@@ -25,7 +25,7 @@ from martkit.session import run_folder
 FOLDS = 10
 HELD_OUT_FOLD, TUNING_FOLD = 0, 1
 END = np.uint64(0x656E64)  # the hash of the end of a text, which also stands before its first word
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 FREQUENCY_BUCKETS = 16
 STEPS_PER_OCTAVE = 4
 ROUNDS = 100
