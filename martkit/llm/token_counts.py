@@ -21,8 +21,8 @@ def prefix_token_counts(texts: DataFrame, tokenizer: str) -> DataFrame:
     """`texts` (with a string column text) plus `prefix_ends` and `prefix_tokens`.
 
     The k-th entries say how many code points the text has up to the end of its k-th piece, and how
-    many tokens that prefix has. A piece is a word with the blank before it, or white space; the last
-    piece ends the text. For byte-level BPE files (.json) every prefix that ends a word is exact. A
+    many tokens that prefix has. A piece is a word with the blank before it, punctuation after
+    a word, or white space; the last piece ends the text. For byte-level BPE files (.json) every prefix that ends a word is exact. A
     text that holds a special string, and any text under a sentencepiece .model, is one piece.
     A null or empty text has no pieces. `tokenizer` is a file that every executor can read.
     """

@@ -14,8 +14,14 @@ from array import array
 
 # Unicode's White_Space, which tokenizers mean by \s; Python's own \s has four more characters.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# A word with the blank before it, or a run of white space up to the last character before a word.
-BLANK_AND_WORD = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+# No token spans a letter and the punctuation after it, but for apostrophes ("it's").
+LETTERS = "A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\xff"
+PUNCTUATION = "!-&(-/:-@\\[-`{-~"
+# A word with the blank before it, cut before punctuation that follows its first letters, or a run of
+# white space up to the last character before a word.
+BLANK_AND_WORD = re.compile(
+    f" ?[{LETTERS}]++(?=[{WHITE}{PUNCTUATION}]|\\Z)| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
+)
 
 CACHED_PIECES = 1_000_000
 CACHED_PIECE_CHARS = 40
