@@ -21,8 +21,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    return near_duplicates.keep_one_per_group(docs)
+    """Of each group of near-duplicates, keep the document with the smallest id.
+
+    Documents are near-duplicates from 80 per cent of common runs of five words.
+    """
+    row = F.struct("_metadata.file_path", "_metadata.row_index")
+    return near_duplicates.keep_one_per_group(docs, row, similarity=80, width=5)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

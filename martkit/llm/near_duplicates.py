@@ -13,8 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from martkit.llm.components import connected_components
 from martkit.llm.words import BLANK_SEPARATED, chunks, hash_windows, mix, text_words
@@ -57,14 +59,17 @@ def first_part(n: np.ndarray | int, similarity: int):
 
 
 def _read_sets(docs: DataFrame, width: int) -> DataFrame:
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(doc_id, n_shingles, set_id) per row; doc_id may have any type."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch["text"].tolist(), width)
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "set_id": [_set_id(s) if len(s) else 0 for s in sets]}
-            )
+            sets = shingle_sets(batch.column("text").to_pylist(), width)
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            ids = pa.array([_set_id(s) if len(s) else 0 for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, ids], ["doc_id", "n_shingles", "set_id"])
 
-    return docs.select("doc_id", "text").mapInPandas(read, "doc_id long, n_shingles long, set_id long")
+    schema = StructType([docs.schema["doc_id"]]).add("n_shingles", LongType()).add("set_id", LongType())
+    return docs.select("doc_id", "text").mapInArrow(read, schema)
 
 
 def _postings(docs: DataFrame, width: int, similarity: int, parts: int) -> DataFrame:
@@ -219,7 +224,8 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY, width: int = S
     members = members.join(tiles, "root").withColumn("tile", F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int"))
     texts = docs.select("doc_id", "text").join(members, "doc_id").withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
     near = (
-        texts.groupBy("root", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
+        texts.select("root", "tile", "other", "set_id", "text")
+        .groupBy("root", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
         .applyInPandas(compare, "a long, b long")
     )
     near = connected_components(near, f"{folder}/near").withColumnRenamed("node", "set_id")
@@ -230,10 +236,21 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY, width: int = S
     )
 
 
-def keep_one_per_group(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """The documents whose doc_id is the smallest of their group, with all their own columns."""
-    kept = link_documents(docs, similarity).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+def keep_one_per_group(
+    docs: DataFrame, row: Column, similarity: int = SIMILARITY, width: int = SHINGLE_WORDS
+) -> DataFrame:
+    """One row of each group of similar texts, with all its columns: the one with the smallest doc_id.
+
+    `row` tells the rows of `docs` apart and stays the same when they are read again, such as a file and
+    the position in it. Every row counts as a document of its own: of repeated rows one is kept, different
+    texts with equal doc_id are all kept, and a row without doc_id is kept unless it is similar to another.
+    """
+    rows = docs.withColumn("_row", row)
+    # Ordered by doc_id, those without one last.
+    own_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id")
+    linked = link_documents(rows.select(own_id, "text"), similarity, width)
+    kept = linked.where("doc_id._row = component_id._row").select("doc_id._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def link_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from martkit.llm import decontamination, language_model, near_duplicates, quality, token_counts, token_files
 
 
@@ -86,6 +87,19 @@ def test_common_shingles_lose_no_link(spark):
     assert got == {i: 0 if i < 100 else i for i in range(200)}
 
 
+def test_one_document_of_each_group_is_kept(spark, scratch):
+    # Made up: a text, its copy without the end (82 per cent alike), repeated rows and rows without an id.
+    text = lambda name, n=1000: " ".join(f"{name}{i}" for i in range(n))
+    rows = [
+        (2, text("a")), (1, text("a", 820)), (3, text("b")), (3, text("b")), (3, text("c")), (None, text("c")),
+        (None, text("d")), (None, text("d")), (None, text("e")), (None, None), (4, text("f")), (5, text("f", 780)),
+    ]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/docs")
+    kept = corpus_pipeline.keep_one_per_group(spark, spark.read.parquet(f"{scratch}/docs"), scratch)
+    assert kept.columns == ["doc_id", "text"]
+    assert Counter(map(tuple, kept.collect())) == Counter({rows[i] for i in (1, 2, 4, 6, 8, 9, 10, 11)})
+
+
 def test_benchmark_runs_are_found_exactly(spark, documents):
     item = " ".join(f"Word{i}" for i in range(20, 33))
     benchmark = spark.createDataFrame([(1, item), (2, "short, text"), (None, "thing3"), (4, None), (5, "--")], "item_id long, text string")
