@@ -1,10 +1,10 @@
-"""Main text of web pages, by wrappers inferred from the pages of each host.
+"""Main text of web pages, by wrappers inferred from the pages of each host and layout.
 
-A wrapper describes what the pages of one host have in common, as a regular expression without
+Pages with and without an article element are two layouts. A wrapper describes what the pages of one have in common, as a regular expression without
 alternatives: tags in order, some of them optional, some groups of them repeated, with text slots in
 between. It grows by aligning one page after another with it: where they differ, the odd part becomes
 optional; runs of equal neighbours become repeated groups; texts that differ become slots. Which slots
-hold the article is then decided once per host, and a page's text is what it has in those slots.
+hold the article is then decided once per wrapper, and a page's text is what it has in those slots.
 """
 
 from __future__ import annotations
@@ -163,25 +163,24 @@ def _is_article(label: str) -> bool:
     return bool(ARTICLE_NAMES & set(label.split(" ")))
 
 
-def _has_article(wrapper: list) -> bool:
-    return any(
-        not _is_boilerplate(label, False) and (_is_article(label) or _has_article(inner))
-        for labels, _, _, inners in wrapper[1]
-        for label, inner in zip(labels, inners, strict=True)
-    )
+def page_layout(element: Element) -> str:
+    """Pages of one host with equal layouts share a wrapper: "article" with an article element, else ""."""
+    for child in element.children:
+        if not _is_boilerplate(child.label, False) and (_is_article(child.label) or page_layout(child)):
+            return "article"
+    return ""
 
 
-def article_slots(wrapper: list, pages: int) -> list:
-    """[slot is wanted, [labels, the same per label]...] for a host's wrapper.
+def article_slots(wrapper: list, pages: int, layout: str) -> list:
+    """[slot is wanted, [labels, the same per label]...] for the wrapper of a host's pages of one layout.
 
-    Wanted are the slots inside an article element. A host without any is judged by its slots: those
+    Wanted are the slots inside an article element. Pages without any are judged by their slots: those
     that vary between pages and are not mostly links are wanted.
     """
-    marked = _has_article(wrapper)
 
     def choose(w: list, inside: bool) -> list:
         chars, link_chars, fixed = w[0]
-        wanted = inside if marked else 2 * link_chars <= chars and (fixed is None or pages == 1)
+        wanted = inside if layout else 2 * link_chars <= chars and (fixed is None or pages == 1)
         groups = []
         for labels, _, _, inners in w[1]:
             chosen = [
@@ -195,8 +194,8 @@ def article_slots(wrapper: list, pages: int) -> list:
 
 
 @lru_cache(maxsize=1000)
-def _stored_slots(wrapper: str, pages: int) -> list:
-    return article_slots(json.loads(wrapper), pages)
+def _stored_slots(wrappers: str) -> dict[str, list]:
+    return {layout: article_slots(w, pages, layout) for layout, (w, pages) in json.loads(wrappers).items()}
 
 
 def read_slots(element: Element, slots: list, blocks: list[list[str]]) -> None:
@@ -221,41 +220,50 @@ def read_slots(element: Element, slots: list, blocks: list[list[str]]) -> None:
             blocks.append([])
 
 
-def page_text(page: str | None, slots: list) -> str:
+def page_text(page: str | None, slots: dict[str, list]) -> str:
+    """The main text of a page, given the slots of its host by layout."""
     if not page:
         return ""
     blocks: list[list[str]] = []
-    read_slots(parse(page), slots, blocks)
+    root = parse(page)
+    read_slots(root, slots[page_layout(root)], blocks)
     return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks)))
 
 
+def _add(known: dict[str, list], layout: str, wrapper: list, pages: int) -> None:
+    old = known.get(layout)
+    known[layout] = [merge(old[0], wrapper), old[1] + pages] if old else [wrapper, pages]
+
+
 def _merged(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row per host from rows (host, wrapper as JSON, pages)."""
+    """One row per host from rows (host, wrappers)."""
     out = []
     for host, group in rows.groupby("host", sort=False):
-        wrapper = reduce(merge, map(json.loads, group["wrapper"]))
-        out.append((host, json.dumps(wrapper), int(group["pages"].sum())))
-    return pd.DataFrame(out, columns=["host", "wrapper", "pages"])
+        known: dict[str, list] = {}
+        for wrappers in map(json.loads, group["wrappers"]):
+            for layout, (wrapper, pages) in wrappers.items():
+                _add(known, layout, wrapper, pages)
+        out.append((host, json.dumps(known)))
+    return pd.DataFrame(out, columns=["host", "wrappers"])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, pages) from the columns host and html; every page is aligned.
+    """(host, wrappers) from the columns host and html; every page is aligned.
 
-    Pages are aligned where they are read first, so a host with most of the pages sends only one
-    small wrapper per batch of rows.
+    `wrappers` is JSON: [wrapper, pages] by layout. Pages are aligned where they are read first, so a host
+    with most of the pages sends only its small wrappers per batch of rows.
     """
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found: dict[str, list] = {}
+            found: dict[str, dict[str, list]] = {}
             for host, page in zip(batch["host"], batch["html"], strict=True):
                 if page:
-                    wrapper = wrap(parse(page))
-                    known = found.get(host)
-                    found[host] = [merge(known[0], wrapper), known[1] + 1] if known else [wrapper, 1]
-            yield pd.DataFrame([(h, json.dumps(w), n) for h, (w, n) in found.items()], columns=["host", "wrapper", "pages"])
+                    root = parse(page)
+                    _add(found.setdefault(host, {}), page_layout(root), wrap(root), 1)
+            yield pd.DataFrame([(h, json.dumps(w)) for h, w in found.items()], columns=["host", "wrappers"])
 
-    schema = "host string, wrapper string, pages long"
+    schema = "host string, wrappers string"
     return pages.select("host", "html").mapInPandas(local, schema).groupBy("host").applyInPandas(_merged, schema)
 
 
@@ -265,19 +273,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     `text` is the article without menus, headers, footers, sidebars, notices, adverts, forms, scripts
     and reader comments. Character references are decoded, white space within a block becomes one
     blank, blocks are joined by a line feed. A null or empty html gives an empty text. Pages without a
-    host share one wrapper.
+    host are treated as those of one host.
     """
     own = pages.select(F.struct("*").alias("row"), url_host(F.col("url")).alias("host"), "html")
     wrappers = infer_wrappers(own)
 
     @F.pandas_udf("string")
-    def text(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for page, wrapper, n in batches:
-            rows = zip(page, wrapper, n, strict=True)
-            yield pd.Series([page_text(p, _stored_slots(w, int(k))) if p else "" for p, w, k in rows], dtype="object")
+    def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for page, wrappers in batches:
+            rows = zip(page, wrappers, strict=True)
+            yield pd.Series([page_text(p, _stored_slots(w)) if p else "" for p, w in rows], dtype="object")
 
     columns = [F.col("row")[c].alias(c) for c in pages.columns if c != "text"]
-    return own.join(wrappers, "host", "left").select(*columns, text("html", "wrapper", "pages").alias("text"))
+    return own.join(wrappers, "host", "left").select(*columns, text("html", "wrappers").alias("text"))
 
 
 def extract_main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,18 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert got == {i: f"Tést {i}\nFirst {i}\na <b> c" for i in range(3)} | {3: "", 4: "", 5: "only text"}
 
 
+def main_texts(spark, pages):
+    """Texts of pages of one host, read in this order."""
+    rows = spark.createDataFrame([(i, "http://h/", p) for i, p in enumerate(pages)], "page_id long, url string, html string").coalesce(1)
+    return [r.text for r in main_text.extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_pages_without_article_element_keep_their_text_beside_others(spark):
+    plain = "<section>Menu of the site</section><div><h2>Title {0}</h2><p>Text {0}</p></div>"
+    pages = ["<div>Menu</div><article><p>Marked</p></article>", plain.format(1), plain.format(2)]
+    assert main_texts(spark, pages) == ["Marked", "Title 1\nText 1", "Title 2\nText 2"]
+
+
 def test_every_source_stays_within_a_block_of_its_weight():
     parts = {"a": 500, "b": 300, "c": 199, "d": 1}
     seen = Counter()
