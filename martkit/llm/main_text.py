@@ -43,6 +43,15 @@ BOILERPLATE_NAMES = frozenset(
     " sidebar social sponsored subscribe toolbar widget".split()
 )
 ARTICLE_NAMES = frozenset("article articlebody main".split())
+# What a name may hold besides, as in "site-footer" or "comment-list"; "no-sidebar" says something else.
+NEUTRAL_NAMES = frozenset(
+    " area articles bar block body bottom box button buttons col column container content cta entry global group header"
+    " holder icons inner item items left links list local message modal module outer page panel post posts primary right"
+    " secondary section site slot text top unit wrap wrapper".split()
+)
+NEVER_BOILERPLATE = frozenset("html body main article".split())
+# Elements with these names hold other texts, even if each is an article element.
+OTHER_TEXTS = frozenset("comment comments disqus related".split())
 
 
 @dataclass
@@ -59,6 +68,16 @@ class Element:
         return [x for x in self.items if not isinstance(x, Element)]
 
 
+def known_names(names: str) -> list[str]:
+    """The boilerplate and article words of those class names and ids that consist of known words only."""
+    found = set()
+    for name in names.lower().split():
+        parts = set(re.findall(r"[a-z]+", name))
+        if parts <= BOILERPLATE_NAMES | ARTICLE_NAMES | NEUTRAL_NAMES:
+            found |= parts & BOILERPLATE_NAMES or parts & ARTICLE_NAMES
+    return sorted(found)
+
+
 def parse(page: str) -> Element:
     """Elements and texts of a page. Broken markup is closed as browsers do; inline tags are no elements."""
     root = Element("")
@@ -82,9 +101,8 @@ def parse(page: str) -> Element:
         else:
             while stack[-1].label.split(" ")[0] in CLOSES.get(tag, {"p"} if tag in IN_PARAGRAPH_ENDS else ()):
                 stack.pop()
-            names = " ".join("".join(n) for n in NAMES.findall(m["attrs"])).lower()
-            words = sorted((BOILERPLATE_NAMES | ARTICLE_NAMES) & set(re.split(r"[^a-z]+", names)))
-            element = Element(" ".join([tag, *words]))
+            names = known_names(" ".join("".join(n) for n in NAMES.findall(m["attrs"])))
+            element = Element(" ".join([tag, *names]))
             stack[-1].items.append(element)
             stack.append(element)
     if at < len(page):
@@ -156,6 +174,8 @@ def _join(x: list, y: list) -> list:
 
 def _is_boilerplate(label: str, in_article: bool) -> bool:
     tag, *names = label.split(" ")
+    if tag in NEVER_BOILERPLATE:
+        return False
     return tag in BOILERPLATE_TAGS or tag == "header" and not in_article or bool(BOILERPLATE_NAMES & set(names))
 
 
@@ -163,12 +183,35 @@ def _is_article(label: str) -> bool:
     return bool(ARTICLE_NAMES & set(label.split(" ")))
 
 
-def page_layout(element: Element) -> str:
-    """Pages of one host with equal layouts share a wrapper: "article" with an article element, else ""."""
+def _way_to_article(element: Element) -> list[Element] | None:
+    """The boilerplate elements around the article, outermost first; None without an article element."""
+    best = None
     for child in element.children:
-        if not _is_boilerplate(child.label, False) and (_is_article(child.label) or page_layout(child)):
-            return "article"
-    return ""
+        around = _is_boilerplate(child.label, False)
+        way = [] if _is_article(child.label) and not around else _way_to_article(child)
+        if way is None or around and OTHER_TEXTS & set(child.label.split(" ")):
+            continue
+        way = [child, *way] if around else way
+        if not way:
+            return way
+        best = way if best is None or len(way) < len(best) else best
+    return best
+
+
+def _text_chars(element: Element) -> int:
+    return sum(len(t.strip()) for t, link in element.texts if not link) + sum(map(_text_chars, element.children))
+
+
+def page_layout(page: Element) -> str:
+    """Pages of one host with equal layouts share a wrapper: "" without an article element, else "article"
+    and the labels of the boilerplate elements that it is in, such as a form around the whole page.
+
+    An article in boilerplate is the page's article only if that boilerplate has most of the page's text.
+    """
+    way = _way_to_article(page)
+    if way is None or way and 2 * _text_chars(way[0]) <= _text_chars(page):
+        return ""
+    return "/".join(["article", *(e.label for e in way)])
 
 
 def article_slots(wrapper: list, pages: int, layout: str) -> list:
@@ -178,19 +221,20 @@ def article_slots(wrapper: list, pages: int, layout: str) -> list:
     that vary between pages and are not mostly links are wanted.
     """
 
-    def choose(w: list, inside: bool) -> list:
+    def choose(w: list, inside: bool, around: list[str]) -> list:
         chars, link_chars, fixed = w[0]
         wanted = inside if layout else 2 * link_chars <= chars and (fixed is None or pages == 1)
         groups = []
         for labels, _, _, inners in w[1]:
-            chosen = [
-                None if _is_boilerplate(label, inside) else choose(inner, inside or _is_article(label))
-                for label, inner in zip(labels, inners, strict=True)
-            ]
+            chosen = []
+            for label, inner in zip(labels, inners, strict=True):
+                entered = not inside and around[:1] == [label]
+                dropped = _is_boilerplate(label, inside) and not entered
+                chosen.append(None if dropped else choose(inner, inside or _is_article(label) and not entered, around[entered:]))
             groups.append([labels, chosen])
         return [wanted, groups]
 
-    return choose(wrapper, False)
+    return choose(wrapper, False, layout.split("/")[1:])
 
 
 @lru_cache(maxsize=1000)

@@ -62,6 +62,16 @@ def test_pages_without_article_element_keep_their_text_beside_others(spark):
     assert main_texts(spark, pages) == ["Marked", "Title 1\nText 1", "Title 2\nText 2"]
 
 
+def test_names_of_page_and_article_drop_no_text(spark):
+    pages = [
+        "<body class='no-sidebar'><article class='post has-comments'><p>One</p><div class='with-related'>more</div></article></body>",
+        "<body class=sidebar><nav>Menu</nav><main id=main class=widget><p>Two</p><div class='comment-list'>Nice</div></main></body>",
+        "<form><nav>Menu</nav><div class=widget><article><p>Three</p></article></div></form>",
+        "<div><p>Four is a page</p></div><div class=comments><article>Nice, thanks, great page</article></div>",
+    ]
+    assert main_texts(spark, pages) == ["One\nmore", "Two", "Three", "Four is a page"]
+
+
 def test_every_source_stays_within_a_block_of_its_weight():
     parts = {"a": 500, "b": 300, "c": 199, "d": 1}
     seen = Counter()
