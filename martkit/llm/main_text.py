@@ -215,7 +215,7 @@ def page_layout(page: Element) -> str:
 
 
 def article_slots(wrapper: list, pages: int, layout: str) -> list:
-    """[slot is wanted, [labels, the same per label]...] for the wrapper of a host's pages of one layout.
+    """[slot is wanted, [labels, optional, the same per label]...] for the wrapper of a host's pages of one layout.
 
     Wanted are the slots inside an article element. Pages without any are judged by their slots: those
     that vary between pages and are not mostly links are wanted.
@@ -225,13 +225,13 @@ def article_slots(wrapper: list, pages: int, layout: str) -> list:
         chars, link_chars, fixed = w[0]
         wanted = inside if layout else 2 * link_chars <= chars and (fixed is None or pages == 1)
         groups = []
-        for labels, _, _, inners in w[1]:
+        for labels, _, optional, inners in w[1]:
             chosen = []
             for label, inner in zip(labels, inners, strict=True):
                 entered = not inside and around[:1] == [label]
                 dropped = _is_boilerplate(label, inside) and not entered
                 chosen.append(None if dropped else choose(inner, inside or _is_article(label) and not entered, around[entered:]))
-            groups.append([labels, chosen])
+            groups.append([labels, optional, chosen])
         return [wanted, groups]
 
     return choose(wrapper, False, layout.split("/")[1:])
@@ -242,24 +242,59 @@ def _stored_slots(wrappers: str) -> dict[str, list]:
     return {layout: article_slots(w, pages, layout) for layout, (w, pages) in json.loads(wrappers).items()}
 
 
-def read_slots(element: Element, slots: list, blocks: list[list[str]]) -> None:
-    """Append the texts of an element's wanted slots, one list per block, by matching its wrapper."""
-    wanted, groups = slots
-    chosen, at = {}, 0
-    for labels, members in fold(element.children):
-        while at < len(groups) and tuple(groups[at][0]) != labels:
-            at += 1
-        if at == len(groups):
-            break
-        for member in members:
-            chosen.update((id(child), inner) for child, inner in zip(member, groups[at][1], strict=True))
-        at += 1
+def possible_groups(found: list[list[str]], groups: list) -> list[list[int]] | None:
+    """For each group of an element (its labels) the wrapper groups that it can be; None if they don't fit.
+
+    Groups keep their order, and only optional wrapper groups may be missing.
+    """
+    if found == [g[0] for g in groups]:
+        return [[i] for i in range(len(found))]
+
+    def fits(found: list, groups: list) -> list[list[bool]]:  # [i][j]: the first i are the first j
+        rows = [[True]]
+        for g in groups:
+            rows[0].append(rows[0][-1] and g[1])
+        for labels in found:
+            above, row = rows[-1], [False]
+            for j, g in enumerate(groups):
+                row.append(row[j] and g[1] or above[j] and g[0] == labels)
+            rows.append(row)
+        return rows
+
+    before, after = fits(found, groups), fits(found[::-1], groups[::-1])
+    if not before[-1][-1]:
+        return None
+    n, m = len(found), len(groups)
+    return [
+        [j for j in range(m) if groups[j][0] == labels and before[i][j] and after[n - i - 1][m - j - 1]]
+        for i, labels in enumerate(found)
+    ]
+
+
+def read_slots(element: Element, slots: list[list], blocks: list[list[str]]) -> None:
+    """Append the texts of an element's wanted slots, one list per block, by matching its wrapper.
+
+    Where the element can be several parts of the wrapper, `slots` has them all, and a text is wanted if
+    one of them wants it. Children that fit nothing are treated like the element itself.
+    """
+    folded = fold(element.children)
+    found = [list(labels) for labels, _ in folded]
+    fitting = [(s, at) for s in slots if (at := possible_groups(found, s[1])) is not None]
+    wanted = any(s[0] for s, _ in fitting) if fitting else any(s[0] for s in slots)
+    chosen = {}
+    for i, (labels, members) in enumerate(folded):
+        for k, label in enumerate(labels):
+            inner = [s[1][j][2][k] for s, at in fitting for j in at[i]]
+            if not inner and not _is_boilerplate(label, wanted):
+                inner = [[wanted, []]]
+            inner = list({id(s): s for s in inner if s}.values())
+            chosen.update((id(member[k]), inner) for member in members)
     blocks.append([])
     for item in element.items:
         if not isinstance(item, Element):
             if wanted:
                 blocks[-1].append(item[0])
-        elif chosen.get(id(item)):
+        elif chosen[id(item)]:
             read_slots(item, chosen[id(item)], blocks)
             blocks.append([])
 
@@ -270,7 +305,7 @@ def page_text(page: str | None, slots: dict[str, list]) -> str:
         return ""
     blocks: list[list[str]] = []
     root = parse(page)
-    read_slots(root, slots[page_layout(root)], blocks)
+    read_slots(root, [slots[page_layout(root)]], blocks)
     return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks)))
 
 

@@ -72,6 +72,18 @@ def test_names_of_page_and_article_drop_no_text(spark):
     assert main_texts(spark, pages) == ["One\nmore", "Two", "Three", "Four is a page"]
 
 
+def test_optional_parts_of_other_pages_hide_no_text(spark):
+    pages = [
+        "<article><div><ul><li>One</ul></div></article>",
+        "<article><p>Two</p><div><ul><li>list</ul></div></article>",
+        "<article><div><h2>Three</h2></div><p>text</p><div><ul><li>list</ul></div></article>",
+        "<div><article>Four</article></div>",
+        "<p>Top</p><div><article>Five</article></div>",
+        "<div><h2>Head</h2></div><p>Top</p><div><article>Six</article></div>",
+    ]
+    assert main_texts(spark, pages) == ["One", "Two\nlist", "Three\ntext\nlist", "Four", "Five", "Six"]
+
+
 def test_every_source_stays_within_a_block_of_its_weight():
     parts = {"a": 500, "b": 300, "c": 199, "d": 1}
     seen = Counter()
