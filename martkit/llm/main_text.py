@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -125,16 +126,33 @@ def fold(children: list[Element]) -> list[tuple[tuple[str, ...], list[list[Eleme
     return groups
 
 
-# A wrapper is [slot, groups]; a slot is [characters, characters in links, the text or None if it
-# varies]; a group is [labels, repeated, optional, wrapper per label].
+# A wrapper is [slot, groups]; a slot is [characters, characters in links, a hash of the text or None if
+# it varies, a hash of the page or None if different pages have the slot]; a group is [labels, repeated,
+# optional, wrapper per label].
 
 
-def wrap(element: Element) -> list:
-    """The wrapper of a single page or element."""
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=6).digest(), "big")
+
+
+def page_digest(page: Element) -> int:
+    """Equal for copies of a page, whatever surrounds their text."""
+    texts, todo = [], [page]
+    while todo:
+        at = todo.pop()
+        if isinstance(at, Element):
+            todo += [x for x in at.items if not isinstance(x, Element) or not _is_boilerplate(x.label, False)]
+        else:
+            texts.append(at[0])
+    return _digest(" ".join(" ".join(texts).split()))
+
+
+def wrap(element: Element, page: int) -> list:
+    """The wrapper of a single page or element; `page` is the page's digest."""
     text = " ".join(" ".join(t for t, _ in element.texts).split())
-    slot = [len(text), sum(len(t.strip()) for t, link in element.texts if link), text if len(text) < 500 else None]
+    slot = [len(text), sum(len(t.strip()) for t, link in element.texts if link), _digest(text) if text else 0, page]
     groups = [
-        [list(labels), len(members) > 1, False, [reduce(merge, map(wrap, column)) for column in zip(*members, strict=True)]]
+        [list(labels), len(members) > 1, False, [reduce(merge, (wrap(e, page) for e in column)) for column in zip(*members, strict=True)]]
         for labels, members in fold(element.children)
     ]
     return [slot, groups]
@@ -142,8 +160,8 @@ def wrap(element: Element) -> list:
 
 def merge(a: list, b: list) -> list:
     """The wrapper that fits whatever one of two wrappers fits."""
-    slot = [a[0][0] + b[0][0], a[0][1] + b[0][1], a[0][2] if a[0][2] == b[0][2] else None]
-    return [slot, _align(a[1], b[1])]
+    same = [x if x == y else None for x, y in zip(a[0][2:], b[0][2:], strict=True)]
+    return [[a[0][0] + b[0][0], a[0][1] + b[0][1], *same], _align(a[1], b[1])]
 
 
 def _align(a: list, b: list) -> list:
@@ -214,16 +232,16 @@ def page_layout(page: Element) -> str:
     return "/".join(["article", *(e.label for e in way)])
 
 
-def article_slots(wrapper: list, pages: int, layout: str) -> list:
+def article_slots(wrapper: list, layout: str) -> list:
     """[slot is wanted, [labels, optional, the same per label]...] for the wrapper of a host's pages of one layout.
 
-    Wanted are the slots inside an article element. Pages without any are judged by their slots: those
-    that vary between pages and are not mostly links are wanted.
+    Wanted are the slots inside an article element. Pages without any are judged by their slots: wanted
+    are those that are not mostly links, unless different pages have the same text there.
     """
 
     def choose(w: list, inside: bool, around: list[str]) -> list:
-        chars, link_chars, fixed = w[0]
-        wanted = inside if layout else 2 * link_chars <= chars and (fixed is None or pages == 1)
+        chars, link_chars, text, page = w[0]
+        wanted = inside if layout else 2 * link_chars <= chars and (text is None or page is not None)
         groups = []
         for labels, _, optional, inners in w[1]:
             chosen = []
@@ -239,7 +257,7 @@ def article_slots(wrapper: list, pages: int, layout: str) -> list:
 
 @lru_cache(maxsize=1000)
 def _stored_slots(wrappers: str) -> dict[str, list]:
-    return {layout: article_slots(w, pages, layout) for layout, (w, pages) in json.loads(wrappers).items()}
+    return {layout: article_slots(w, layout) for layout, w in json.loads(wrappers).items()}
 
 
 def possible_groups(found: list[list[str]], groups: list) -> list[list[int]] | None:
@@ -309,9 +327,8 @@ def page_text(page: str | None, slots: dict[str, list]) -> str:
     return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks)))
 
 
-def _add(known: dict[str, list], layout: str, wrapper: list, pages: int) -> None:
-    old = known.get(layout)
-    known[layout] = [merge(old[0], wrapper), old[1] + pages] if old else [wrapper, pages]
+def _add(known: dict[str, list], layout: str, wrapper: list) -> None:
+    known[layout] = merge(known[layout], wrapper) if layout in known else wrapper
 
 
 def _merged(rows: pd.DataFrame) -> pd.DataFrame:
@@ -320,8 +337,8 @@ def _merged(rows: pd.DataFrame) -> pd.DataFrame:
     for host, group in rows.groupby("host", sort=False):
         known: dict[str, list] = {}
         for wrappers in map(json.loads, group["wrappers"]):
-            for layout, (wrapper, pages) in wrappers.items():
-                _add(known, layout, wrapper, pages)
+            for layout, wrapper in wrappers.items():
+                _add(known, layout, wrapper)
         out.append((host, json.dumps(known)))
     return pd.DataFrame(out, columns=["host", "wrappers"])
 
@@ -329,7 +346,7 @@ def _merged(rows: pd.DataFrame) -> pd.DataFrame:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrappers) from the columns host and html; every page is aligned.
 
-    `wrappers` is JSON: [wrapper, pages] by layout. Pages are aligned where they are read first, so a host
+    `wrappers` is JSON: a wrapper by layout. Pages are aligned where they are read first, so a host
     with most of the pages sends only its small wrappers per batch of rows.
     """
 
@@ -339,7 +356,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             for host, page in zip(batch["host"], batch["html"], strict=True):
                 if page:
                     root = parse(page)
-                    _add(found.setdefault(host, {}), page_layout(root), wrap(root), 1)
+                    _add(found.setdefault(host, {}), page_layout(root), wrap(root, page_digest(root)))
             yield pd.DataFrame([(h, json.dumps(w)) for h, w in found.items()], columns=["host", "wrappers"])
 
     schema = "host string, wrappers string"

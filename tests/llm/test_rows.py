@@ -84,6 +84,13 @@ def test_optional_parts_of_other_pages_hide_no_text(spark):
     assert main_texts(spark, pages) == ["One", "Two\nlist", "Three\ntext\nlist", "Four", "Five", "Six"]
 
 
+def test_long_notices_are_dropped_and_copies_kept(spark):
+    notice = "<section>" + "All rights reserved. " * 40 + "</section>"
+    assert main_texts(spark, [f"<p>{x}</p>{notice}" for x in ("One", "Two")]) == ["One", "Two"]
+    copy = "<h2>Title</h2><p>Text</p><div>" + "long " * 200 + "</div>"
+    assert main_texts(spark, [copy, copy]) == ["Title\nText\n" + ("long " * 200).strip()] * 2
+
+
 def test_every_source_stays_within_a_block_of_its_weight():
     parts = {"a": 500, "b": 300, "c": 199, "d": 1}
     seen = Counter()
