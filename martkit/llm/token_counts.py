@@ -1,15 +1,14 @@
 """Token counts of every prefix of a text, from one pass over it.
 
-The count at a word's end is the count at the previous word's end plus the tokens in between. With
-these running counts stored, where to cut a text to a token budget, and whether it fits one, are
+The count at a token's end is the number of tokens up to there. With these running counts stored, where to cut a text to a token budget, and whether it fits one, are
 look-ups: no text is encoded again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,27 +16,39 @@ from pyspark.sql import functions as F
 from martkit.llm.token_pieces import TextEncoder, tokenizer_file
 
 
+def running_counts(text: str | None, encoder: TextEncoder) -> tuple[np.ndarray, np.ndarray]:
+    """(code points, tokens) of every prefix that ends with a token; the last one is the whole text."""
+    if not text:
+        return np.empty(0, np.int32), np.empty(0, np.int32)
+    pieces = encoder.pieces(text)
+    coded = encoder.ids(pieces)
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    counts = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+    ends = np.frombuffer(b"".join(coded), "<u4") + np.repeat(np.cumsum(sizes) - sizes, counts)
+    if not len(ends):
+        return np.array([len(text)], np.int32), np.zeros(1, np.int32)
+    ends[-1] = len(text)
+    # Tokens that share a character all end with it: only the last of them completes it.
+    whole = np.flatnonzero((np.diff(ends, append=len(text) + 1) > 0) & (ends > 0))
+    return ends[whole].astype(np.int32), (whole + 1).astype(np.int32)
+
+
 def prefix_token_counts(texts: DataFrame, tokenizer: str) -> DataFrame:
     """`texts` (with a string column text) plus `prefix_ends` and `prefix_tokens`.
 
-    The k-th entries say how many code points the text has up to the end of its k-th piece, and how
-    many tokens that prefix has. A piece is a word with the blank before it, punctuation after
-    a word, or white space; the last piece ends the text. For byte-level BPE files (.json) every prefix that ends a word is exact. A
-    text that holds a special string, and any text under a sentencepiece .model, is one piece.
-    A null or empty text has no pieces. `tokenizer` is a file that every executor can read.
+    The k-th entries say how many code points a prefix of the text has, and how many tokens. There is an
+    entry for every token that ends with a character, inside words and long texts without blanks too;
+    the last entry is the whole text. A null or empty text has none. `tokenizer` is a file that every
+    executor can read.
     """
     empty = F.lit(None).cast("array<int>")
     schema = texts.select("*", empty.alias("prefix_ends"), empty.alias("prefix_tokens")).schema
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder.of(tokenizer)
+        encoder = TextEncoder.of(tokenizer, ends=True)
         for batch in batches:
-            ends, tokens = [], []
-            for text in batch["text"]:
-                pieces = encoder.pieces(text)
-                ends.append(list(accumulate(map(len, pieces))))
-                tokens.append([n // 4 for n in accumulate(map(len, encoder.ids(pieces)))])
-            yield batch.assign(prefix_ends=ends, prefix_tokens=tokens)
+            counts = [running_counts(text, encoder) for text in batch["text"]]
+            yield batch.assign(prefix_ends=[ends for ends, _ in counts], prefix_tokens=[tokens for _, tokens in counts])
 
     return texts.mapInPandas(count, schema)
 

@@ -32,15 +32,19 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def load_tokenizer(path: str):
+def load_tokenizer(path: str, ends: bool = False):
     """(encode, special strings) of a `tokenizers` .json file or a `sentencepiece` .model file.
 
+    Encoding gives each text's token ids or, with `ends`, how many code points it has up to each token's end.
     Begin and end tokens are never added, nothing is truncated or padded.
     """
     if path.endswith(".model"):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
+        if ends:
+            coded = lambda texts: model.encode(texts, return_type="offset_mapping", num_threads=1)
+            return lambda texts: [[end for _, end in text["offsets"]] for text in coded(texts)], []
         return lambda texts: model.encode(texts, num_threads=1), []
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
@@ -49,6 +53,8 @@ def load_tokenizer(path: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if ends:
+        return lambda texts: [[end for _, end in e.offsets] for e in tokenizer.encode_batch(texts, add_special_tokens=False)], special
     return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], special
 
 
@@ -59,19 +65,19 @@ class TextEncoder:
     encoded each time.
     """
 
-    _shared: dict[str, TextEncoder] = {}
+    _shared: dict[tuple[str, bool], TextEncoder] = {}
 
-    def __init__(self, path: str):
-        self.encode, self.special = load_tokenizer(path)
+    def __init__(self, path: str, ends: bool = False):
+        self.encode, self.special = load_tokenizer(path, ends)
         self.whole = path.endswith(".model")
         self.known: dict[str, bytes] = {}
 
     @classmethod
-    def of(cls, path: str) -> TextEncoder:
-        """This process's encoder for a tokenizer file."""
-        if path not in cls._shared:
-            cls._shared[path] = cls(path)
-        return cls._shared[path]
+    def of(cls, path: str, ends: bool = False) -> TextEncoder:
+        """This process's encoder for a tokenizer file; with `ends` it gives token ends in place of ids."""
+        if (path, ends) not in cls._shared:
+            cls._shared[path, ends] = cls(path, ends)
+        return cls._shared[path, ends]
 
     def pieces(self, text: str | None) -> list[str]:
         """Splits a text (null: empty) so that its tokens are those of the pieces in a row."""
@@ -82,7 +88,7 @@ class TextEncoder:
         return BLANK_AND_WORD.findall(text)
 
     def ids(self, pieces: list[str]) -> list[bytes]:
-        """The token ids of each piece, as little-endian unsigned 32-bit integers."""
+        """The token ids (or ends) of each piece, as little-endian unsigned 32-bit integers."""
         found = list(map(self.known.get, pieces))
         if None not in found:
             return found

@@ -1,5 +1,6 @@
 """Text operators against brute force on small made-up rows."""
 
+import os
 import re
 import zlib
 from collections import Counter
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from martkit.llm import decontamination, language_model, near_duplicates, quality, token_counts, token_files
+from martkit.llm.token_pieces import load_tokenizer
 
 
 def words(text):
@@ -45,6 +47,18 @@ def test_token_counts_of_every_stored_prefix_are_exact(documents, bpe):
                 assert tokens == count(text[:end])
 
 
+def test_a_cut_to_a_budget_falls_inside_texts_without_blanks(spark, bpe):
+    # Made up: a special string inside a text, and long runs without white space.
+    texts = ["one two three<|endoftext|>four five six seven", "\u65e5\u672c\u8a9e\u306e\u6587\u7ae0" * 50, "QmFzZTY0IGRhdGE" * 50]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for file in (bpe, os.path.join(os.path.dirname(bpe), "piece_bpe_32k.model")):
+        encode, _ = load_tokenizer(file)
+        for row in token_counts.count_tokens(rows, file, limit=7).collect():
+            cut = texts[row.doc_id][: row.chars_in_limit]
+            assert row.n_tokens == len(encode([texts[row.doc_id]])[0]) and row.over_limit
+            assert cut and 4 < len(encode([cut])[0]) <= 7
+
+
 def test_packed_numbers_come_back():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1, 3, 9], dtype=np.uint32)
     for n in range(len(numbers) + 1):
