@@ -9,6 +9,8 @@ confidence are added.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ LEAST_SUPPORT = 5
 CONFIDENCE = 0.8
 ROUNDS = 3
 BROADCAST_PATTERNS = 200_000
+# Where the parts of the texts begin in which contexts are counted, in 64ths.
+COUNTING_PARTS = [0, 1, 8, 64]
 
 
 def _let(value: Column, body) -> Column:
@@ -113,15 +117,30 @@ def find_identifiers(texts: DataFrame) -> DataFrame:
     return placed.select("row", "kind", "start", "end", "context", "identifier")
 
 
-def context_totals(docs: DataFrame, contexts: DataFrame) -> DataFrame:
-    """How often each of the contexts occurs in all texts, whatever follows: (context, total)."""
+def context_totals(docs: DataFrame, contexts: DataFrame, folder: str) -> DataFrame:
+    """(context, places, total): how often a context occurs in all texts, whatever follows.
+
+    `contexts` says in how many `places` an identifier follows. Texts are counted in three parts, the
+    smallest first, and a context whose count alone already rules out the confidence is given up: it is
+    missing from the result.
+    """
     pairs = lambda w: F.when(F.size(w) >= CONTEXT_WORDS, F.transform(
         F.sequence(F.lit(0), F.size(w) - CONTEXT_WORDS),
         lambda i: F.concat_ws(" ", *[F.get(w, i + k) for k in range(CONTEXT_WORDS)]),
     ))
-    said = docs.select(F.explode(_let(_words(F.lower("text")), pairs)).alias("context"))
-    said = said.join(bounded_broadcast(contexts, BROADCAST_PATTERNS), "context", "left_semi")
-    return said.groupBy("context").agg(F.count(F.lit(1)).alias("total"))
+    left = contexts.withColumn("total", F.lit(0).cast("long"))
+    part = F.pmod(F.xxhash64("text"), F.lit(COUNTING_PARTS[-1]))
+    for start, stop in pairwise(COUNTING_PARTS):
+        texts = docs.where((part >= start) & (part < stop))
+        said = texts.select(F.explode(_let(_words(F.lower("text")), pairs)).alias("context"))
+        said = said.join(bounded_broadcast(left.select("context"), BROADCAST_PATTERNS), "context", "left_semi")
+        more = said.groupBy("context").agg(F.count(F.lit(1)).alias("more"))
+        total = F.col("total") + F.coalesce("more", F.lit(0))
+        left = left.join(more, "context", "left").select("context", "places", total.alias("total"))
+        left = materialize(left.where(F.col("places") >= CONFIDENCE * F.col("total")), f"{folder}/totals-{stop}")
+        if left.isEmpty():
+            break
+    return left
 
 
 def trusted_patterns(docs: DataFrame, found: DataFrame, folder: str) -> DataFrame:
@@ -129,11 +148,9 @@ def trusted_patterns(docs: DataFrame, found: DataFrame, folder: str) -> DataFram
     places = found.where("context is not null").groupBy("context", "identifier").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("kind") != "other", F.col("kind"))).alias("seed")
     )
-    support = places.groupBy("context").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= LEAST_SUPPORT)
-    contexts = materialize(support.select("context"), f"{folder}/contexts")
-    totals = materialize(context_totals(docs, contexts), f"{folder}/totals") if not contexts.isEmpty() else None
-    if totals is None:
-        return contexts.withColumn("kind", F.lit(None).cast("string"))
+    support = places.groupBy("context").agg(F.count(F.lit(1)).alias("support"), F.sum("n").alias("places"))
+    contexts = materialize(support.where(F.col("support") >= LEAST_SUPPORT).select("context", "places"), f"{folder}/contexts")
+    totals = context_totals(docs, contexts, folder)
     graph = materialize(places.join(totals, "context"), f"{folder}/graph")
     belief = graph.where("seed is not null").select("identifier", F.col("seed").alias("kind"), F.lit(1.0).alias("belief")).distinct()
     seeds = belief
