@@ -22,6 +22,23 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _is_plain(spec: dict) -> bool:
+    """Whether a tokenizer file splits text into bytes as they are and ranks its merges by id."""
+    split, model = spec["pre_tokenizer"] or {}, spec["model"]
+    if spec["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or model["end_of_word_suffix"]:
+        return False
+    merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    return merged == sorted(merged)
+
+
+def is_byte_level(path: str) -> bool:
+    """Whether `ByteTokens` can read a .json file as byte-level tokens."""
+    if path.endswith(".model"):
+        return False
+    with open(path, encoding="utf-8") as file:
+        return _is_plain(json.load(file))
+
+
 class ByteTokens:
     """One tokenizer file: `ids(texts)`, and in `entries` the bytes of every id.
 
@@ -52,14 +69,11 @@ class ByteTokens:
 
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"]:
-            raise ValueError(f"{path} is not a plain byte-level tokenizer")
+        if not _is_plain(spec):
+            raise ValueError(f"{path} is not a plain byte-level tokenizer with merges ranked by id")
         letters, vocab = byte_letters(), spec["model"]["vocab"]
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in added}
-        merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in spec["model"]["merges"]]
-        if [vocab[m] for m in merged] != sorted(vocab[m] for m in merged):
-            raise ValueError(f"{path} does not rank its merges by id")
         coder = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         self.entries = [b""] * (max([*ranks.values(), *added.values()]) + 1)
         for entry, i in [*ranks.items(), *((content.encode(), i) for content, i in added.items())]:
