@@ -1,10 +1,10 @@
 """Loading jobs: files into the keyed raw table, labelled rows into the prediction table,
 and the whole chain from the ingest file to published cluster labels.
 
-Tables live under ``<store>/<namespace>/<table>`` as :class:`KeyedTable` snapshots.
+Tables live under ``<store>/<namespace>/<table>`` as :class:`KeyedTable`.
 Loads are upserts by ``id``: a loaded row replaces the stored row whole, NULLs
 included, and rows of ids not loaded stay. A load that stopped part-way left an
-uncommitted snapshot; the rerun ignores it and commits a complete one, so no row
+uncommitted version; the rerun ignores it and commits a complete one, so no row
 is lost, doubled or half written.
 """
 
@@ -72,11 +72,11 @@ def ingest(table: KeyedTable, file_rows: DataFrame, show: int = 20) -> DataFrame
     """Create the table if absent, upsert the file by id, and return the table read back.
 
     Repeated file rows are identical and count once; rerunning the same load gives
-    the same table. Unfinished snapshots of a stopped attempt are reported and skipped.
+    the same table. Unfinished versions of a stopped attempt are reported and skipped.
     """
     pending = table.unfinished()
     if pending:
-        log.warning("previous load of %s stopped part-way; its snapshots are ignored: %s", table.path, pending)
+        log.warning("previous load of %s stopped part-way; its versions are ignored: %s", table.path, pending)
     table.create_if_absent()
     table.upsert(to_raw_rows(normalize_headers(file_rows)))
     loaded = table.read()

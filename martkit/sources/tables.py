@@ -1,32 +1,29 @@
-"""Path-based keyed tables with upserts, on plain Parquet.
-
-A :class:`KeyedTable` is a folder of complete snapshots ``v00000001``,
-``v00000002``, ... Each snapshot is written by one Spark job and counts as
-committed once Spark's ``_SUCCESS`` marker is in it. Readers always use the newest
-committed snapshot, so a job that stops part-way leaves an uncommitted folder that
-nobody reads; the next run writes a fresh snapshot instead of patching it. That
-makes every write all-or-nothing and every rerun of the same load idempotent.
-
-An upsert never shuffles the stored rows: the batch is first reduced to one row
-per key, its keys are broadcast when their count is under a checked bound (and
-joined by a shuffle otherwise), and stored rows are split by an anti and a semi
-join on them.
+"""Path-based keyed tables with upserts and deletes, on plain Parquet.
+
+A :class:`KeyedTable` deals its rows into parts by a hash of the key. A change writes
+new folders only for the parts that hold one of its keys, below a version folder
+``v00000007``; a small list in that folder then names the current folder of every part.
+The list is what commits the change: readers follow the newest one, so a job that stops
+part-way leaves files that nobody reads, and the next run writes its own. That makes
+every write all-or-nothing and every rerun of the same load idempotent.
+
+A change never shuffles the stored rows: the batch is first reduced to one row per key,
+and the stored rows of the touched parts are filtered by its keys.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-log = logging.getLogger(__name__)
-
-# Batches with at most this many distinct keys are broadcast to the stored rows.
-BROADCAST_KEY_ROWS = 5_000_000
+# Parts of a new table. A part should hold some gigabytes at most; an existing table keeps its number.
+PARTS = 16
+LIST_FILE = "_parts.json"
 
 _INTEGRAL_RANGE = {
     T.ByteType: (-(2**7), 2**7 - 1),
@@ -80,48 +77,60 @@ def reduce_to_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str | Co
 
 
 class KeyedTable:
-    """A keyed table stored as committed Parquet snapshots under ``path``."""
+    """A keyed table stored as committed versions of its parts under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], parts: int = PARTS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
-        self._cached: list[DataFrame] = []
+        self.parts = parts
+        self._written: set[int] = set()
 
-    # -- file system -------------------------------------------------------
+    # -- files ---------------------------------------------------------------
     def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _snapshots(self) -> list[tuple[int, bool]]:
-        fs, root = self._fs_path(self.path)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                found.append((int(name[1:]), bool(fs.exists(marker))))
-        return sorted(found)
-
-    def _snapshot_path(self, version: int) -> str:
+    def _folders(self, path: str) -> list[str]:
+        fs, root = self._fs_path(path)
+        return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+
+    def _versions(self) -> list[int]:
+        return sorted(int(name[1:]) for name in self._folders(self.path) if name[:1] == "v" and name[1:].isdigit())
+
+    def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:08d}"
 
-    # -- state -------------------------------------------------------------
+    def _read_list(self, version: int) -> dict | None:
+        """A version's list, or None if it is missing or was not written to its end."""
+        fs, p = self._fs_path(f"{self._version_path(version)}/{LIST_FILE}")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            found = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        except ValueError:
+            return None
+        finally:
+            stream.close()
+        return found | {"version": version, "folders": {int(part): v for part, v in found["folders"].items()}}
+
+    def _current(self) -> dict | None:
+        return next((found for v in reversed(self._versions()) if (found := self._read_list(v))), None)
+
+    # -- state ---------------------------------------------------------------
     def exists(self) -> bool:
-        return any(done for _, done in self._snapshots())
+        return self._current() is not None
 
     def version(self) -> int | None:
-        """Newest committed snapshot number, or None for a table that does not exist."""
-        done = [v for v, ok in self._snapshots() if ok]
-        return done[-1] if done else None
+        """Newest committed version number, or None for a table that does not exist."""
+        current = self._current()
+        return current and current["version"]
 
     def unfinished(self) -> list[str]:
-        """Snapshots that a stopped job left without a commit marker; readers ignore them."""
-        return [self._snapshot_path(v) for v, ok in self._snapshots() if not ok]
+        """Version folders that a stopped job left uncommitted; readers ignore them."""
+        return [self._version_path(v) for v in self._versions() if self._read_list(v) is None]
 
     def create_if_absent(self) -> bool:
         """Create the namespace folder and an empty table; False when it already exists."""
@@ -131,54 +140,107 @@ class KeyedTable:
         return True
 
     def read(self) -> DataFrame:
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"no committed snapshot in {self.path}")
-        return self.spark.read.schema(self.schema).parquet(self._snapshot_path(version))
-
-    # -- writes ------------------------------------------------------------
-    def overwrite(self, df: DataFrame) -> int:
-        """Write ``df`` as the next snapshot, converted to the table schema; returns its number."""
-        pending = self.unfinished()
-        if pending:
-            log.warning("ignoring unfinished snapshots of %s: %s", self.path, pending)
-        taken = [v for v, _ in self._snapshots()]
-        version = (taken[-1] + 1) if taken else 1
-        conform_schema(df, self.schema, not_null=self.key).write.mode("errorifexists").parquet(
-            self._snapshot_path(version)
-        )
+        current = self._current()
+        if current is None:
+            raise FileNotFoundError(f"no committed version in {self.path}")
+        return self._read_parts(current["folders"])
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of all parts that hold one of ``keys``: a superset of the rows with these keys."""
+        current = self._current()
+        touched = self._touched(keys, current["parts"])
+        return self._read_parts({p: v for p, v in current["folders"].items() if p in touched})
+
+    def _touched(self, keys: DataFrame, parts: int) -> set[int]:
+        return {r[0] for r in keys.select(self._part_of(parts)).distinct().collect()}  # a row per part at most
+
+    def _read_parts(self, folders: Mapping[int, int]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self._version_path(v)}/_part={part}" for part, v in sorted(folders.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # -- writes --------------------------------------------------------------
+    def _part_of(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(parts)).cast("int")
+
+    def _commit(self, rows: DataFrame, parts: int, untouched: Mapping[int, int]) -> int:
+        """Write ``rows`` as the new folders of their parts; all other parts but the untouched are empty then."""
+        version = max(self._versions(), default=0) + 1
+        folder = self._version_path(version)
+        rows.withColumn("_part", self._part_of(parts)).write.mode("errorifexists").partitionBy("_part").parquet(folder)
+        self._written.add(version)
+        new = {name.removeprefix("_part="): version for name in self._folders(folder) if name.startswith("_part=")}
+        fs, p = self._fs_path(f"{folder}/{LIST_FILE}")
+        out = fs.create(p, False)
+        out.write(bytearray(json.dumps({"parts": parts, "folders": {**untouched, **new}}).encode()))
+        out.close()
         return version
 
-    def merged(self, batch: DataFrame, order_by: Sequence[str | Column] | None = None) -> DataFrame:
-        """The table after ``batch``, without writing it.
+    def overwrite(self, df: DataFrame) -> int:
+        """Write ``df`` as the whole table, converted to its schema; returns the version number."""
+        rows = conform_schema(df, self.schema, not_null=self.key)
+        return self._commit(rows.repartition(self._part_of(self.parts)), self.parts, {})
+
+    def upsert(
+        self,
+        batch: DataFrame,
+        order_by: Sequence[str | Column] | None = None,
+        removed: DataFrame | None = None,
+    ) -> int:
+        """Apply ``batch`` by key, drop the keys in ``removed``, and commit both as one version.
 
         Without ``order_by`` a batch row replaces the stored row of its key whole,
         NULLs included; within the batch the largest row of a key wins. With
         ``order_by`` the stored row and the batch rows of a key compete, and the one
         with the largest order value wins, so an older change never replaces a newer one.
+        A key in both inputs is replaced. Only parts that hold one of the keys are written.
         """
+        current = self._current()
+        if current is None:
+            raise FileNotFoundError(f"no committed version in {self.path}")
         batch = conform_schema(batch, self.schema, not_null=self.key)
         batch = reduce_to_key(batch, self.key, order_by).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(batch)
         keys = batch.select(*self.key)
-        if batch.limit(BROADCAST_KEY_ROWS + 1).count() <= BROADCAST_KEY_ROWS:
-            keys = F.broadcast(keys)
-        base = self.read()
-        untouched = base.join(keys, self.key, "left_anti")
-        if order_by:
-            touched = base.join(keys, self.key, "left_semi")
-            winners = reduce_to_key(touched.unionByName(batch), self.key, order_by)
-        else:
-            winners = batch
-        return untouched.unionByName(winners)
-
-    def upsert(self, batch: DataFrame, order_by: Sequence[str | Column] | None = None) -> int:
-        """Apply ``batch`` by key and commit the result as a new snapshot."""
+        if removed is not None:
+            keys = keys.unionByName(removed.select(*self.key)).distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return self.overwrite(self.merged(batch, order_by))
+            parts = current["parts"]
+            touched = self._touched(keys, parts)
+            if not touched:
+                return current["version"]
+            stored = self._read_parts({p: v for p, v in current["folders"].items() if p in touched})
+            kept = stored.join(keys, self.key, "left_anti")
+            if order_by:
+                rivals = stored.join(batch.select(*self.key), self.key, "left_semi")
+                batch = reduce_to_key(rivals.unionByName(batch), self.key, order_by)
+            untouched = {p: v for p, v in current["folders"].items() if p not in touched}
+            return self._commit(kept.unionByName(batch.repartition(self._part_of(parts))), parts, untouched)
         finally:
-            while self._cached:
-                self._cached.pop().unpersist()
+            keys.unpersist()
+            batch.unpersist()
+
+    def delete(self, keys: DataFrame) -> int:
+        """Drop the rows of ``keys``; unknown keys have no effect."""
+        return self.upsert(self.spark.createDataFrame([], self.schema), removed=keys)
+
+    def drop_replaced(self) -> None:
+        """Remove the folders that this object wrote and that later versions replaced.
+
+        For long series of writes, once no DataFrame reads an earlier version any more.
+        """
+        current = self._current()
+        used = {(v, f"_part={part}") for part, v in current["folders"].items()}
+        for version in self._written - {current["version"]}:
+            path = self._version_path(version)
+            names = self._folders(path)
+            replaced = [name for name in names if (version, name) not in used]
+            if len(replaced) == len(names):
+                replaced = [""]  # nothing of this version is left, so its list goes as well
+                self._written = self._written - {version}
+            for name in replaced:
+                fs, p = self._fs_path(f"{path}/{name}".rstrip("/"))
+                fs.delete(p, True)
 
 
 def connector_scan(spark: SparkSession, fmt: str, **options: str) -> DataFrame:

@@ -239,7 +239,7 @@ def stream_live_packaging_counts_job(spark: SparkSession, data_dir: str) -> Data
     Each micro-batch turns the changes that actually replace a row into +1 for
     the new value and -1 for the replaced one, and adds those deltas to a small
     keyed counts table before the raw table is upserted. The counts rows carry
-    the micro-batch that last changed them, written in the same snapshot, so a
+    the micro-batch that last changed them, written in the same version, so a
     replayed batch whose deltas were already committed skips them; the raw-table
     upsert is idempotent under event order and simply runs again.
     """

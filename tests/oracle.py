@@ -7,7 +7,16 @@ import os
 
 import duckdb
 
-TABLES = ["product_dump", "selected_products", "raw_products", "product_updates", "published_predictions", "embeddings"]
+TABLES = [
+    "product_dump",
+    "selected_products",
+    "raw_products",
+    "product_updates",
+    "product_removals",
+    "published_predictions",
+    "prediction_history",
+    "embeddings",
+]
 
 
 def data_dir(scale: str) -> str:

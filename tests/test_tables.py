@@ -30,16 +30,49 @@ def test_upsert_is_idempotent(spark, scratch):
     assert sorted(t.read().collect()) == first == [(1, "b"), (2, "c")]
 
 
-def test_unfinished_snapshot_is_ignored(spark, scratch):
+def test_unfinished_version_is_ignored(spark, scratch):
     t = table(spark, scratch)
     t.overwrite(spark.createDataFrame([(1, "a")], SCHEMA))
-    spark.createDataFrame([(9, "partial")], SCHEMA).write.parquet(t._snapshot_path(2))
-    os.remove(os.path.join(t._snapshot_path(2), "_SUCCESS"))
-    assert t.unfinished() and t.read().collect() == [(1, "a")]
+    # what a stopped job leaves: part files without a list, or with half of one
+    for version, listed in ((2, None), (3, '{"parts": 16, "fold')):
+        spark.createDataFrame([(9, "partial", 0)], "id long, v string, _part int").write.partitionBy("_part").parquet(
+            t._version_path(version)
+        )
+        if listed:
+            with open(os.path.join(t._version_path(version), "_parts.json"), "w") as file:
+                file.write(listed)
+    assert len(t.unfinished()) == 2 and t.version() == 1 and t.read().collect() == [(1, "a")]
     t.upsert(spark.createDataFrame([(2, "b")], SCHEMA))
     assert sorted(t.read().collect()) == [(1, "a"), (2, "b")]
 
 
+def part_folders(t):
+    return {part: os.path.join(t._version_path(v), f"_part={part}") for part, v in t._current()["folders"].items()}
+
+
+def test_one_row_upsert_leaves_other_parts_alone(spark, scratch):
+    t = table(spark, scratch)
+    t.overwrite(spark.range(500).selectExpr("id", "'old' as v"))
+    before = part_folders(t)
+    t.upsert(spark.createDataFrame([(7, "new")], SCHEMA))
+    after = part_folders(t)
+    assert len(before) == 16 and sum(before[p] != after[p] for p in before) == 1
+    assert t.read().where("v = 'new'").collect() == [(7, "new")] and t.read().count() == 500
+    t.drop_replaced()
+    assert sum(os.path.exists(f) for f in before.values()) == 15 and t.read().count() == 500
+
+
+def test_delete_drops_known_keys_only(spark, scratch):
+    t = table(spark, scratch)
+    t.overwrite(spark.range(40).selectExpr("id", "'x' as v"))
+    t.delete(spark.range(35, 60))
+    assert sorted(r["id"] for r in t.read().collect()) == list(range(35))
+    t.upsert(spark.createDataFrame([(1, "kept"), (50, "new")], SCHEMA), removed=spark.range(0, 35))
+    assert sorted(t.read().collect()) == [(1, "kept"), (50, "new")]
+    t.delete(spark.range(60))
+    assert t.read().count() == 0 and t.exists()
+
+
 def test_null_key_and_out_of_range_fail(spark, scratch):
     t = table(spark, scratch)
     t.create_if_absent()
