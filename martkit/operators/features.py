@@ -48,18 +48,22 @@ class Scaling:
         return out
 
 
-def center_features(df: DataFrame, features: Sequence[str], out: str = "centred") -> DataFrame:
-    """Subtract each feature's mean, with no division: ``out`` is an ``array<double>``."""
+def _scaled(df: DataFrame, features: Sequence[str], out: str, with_std: bool) -> DataFrame:
     vec = vector_column(df, features, "_features")
-    model = StandardScaler(inputCol="_features", outputCol="_scaled", withMean=True, withStd=False).fit(vec)
+    if vec.isEmpty():  # there is no mean to learn
+        return df.withColumn(out, F.lit(None).cast("array<double>"))
+    model = StandardScaler(inputCol="_features", outputCol="_scaled", withMean=True, withStd=with_std).fit(vec)
     return model.transform(vec).withColumn(out, vector_to_array("_scaled")).drop("_features", "_scaled")
 
 
+def center_features(df: DataFrame, features: Sequence[str], out: str = "centred") -> DataFrame:
+    """Subtract each feature's mean, with no division: ``out`` is an ``array<double>``."""
+    return _scaled(df, features, out, with_std=False)
+
+
 def standardize_features(df: DataFrame, features: Sequence[str], out: str = "scaled") -> DataFrame:
     """Centre each feature and divide by its sample deviation (zero deviation gives 0)."""
-    vec = vector_column(df, features, "_features")
-    model = StandardScaler(inputCol="_features", outputCol="_scaled", withMean=True, withStd=True).fit(vec)
-    return model.transform(vec).withColumn(out, vector_to_array("_scaled")).drop("_features", "_scaled")
+    return _scaled(df, features, out, with_std=True)
 
 
 def feature_statistics(df: DataFrame, features: Sequence[str]) -> DataFrame:

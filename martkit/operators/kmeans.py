@@ -42,24 +42,12 @@ def squared_distance_sql(values: Sequence[str], centroid: Sequence[float]) -> st
 
 
 def nearest_sql(values: Sequence[str], centroids: Sequence[Sequence[float]]) -> str:
+    if not len(centroids):
+        return "CAST(NULL AS STRUCT<d: DOUBLE, c: INT>)"
     options = [f"named_struct('d', {squared_distance_sql(values, c)}, 'c', {j})" for j, c in enumerate(centroids)]
     return options[0] if len(options) == 1 else f"least({', '.join(options)})"
 
 
-def _nearest_param_sql(values: Sequence[str], k: int, offset: int, param: str = "_cents") -> str:
-    """Nearest of ``k`` centroids stored flat in the array column ``param`` from ``offset`` on.
-
-    Reading centroids from a column instead of literals keeps the generated code
-    identical between rounds, so it is compiled once rather than every round.
-    """
-    d = len(values)
-    options = []
-    for j in range(k):
-        terms = [f"(({v}) - {param}[{offset + j * d + i}]) * (({v}) - {param}[{offset + j * d + i}])" for i, v in enumerate(values)]
-        options.append(f"named_struct('d', {' + '.join(terms)}, 'c', {j})")
-    return options[0] if len(options) == 1 else f"least({', '.join(options)})"
-
-
 def nearest(values: Sequence[str], centroids: Sequence[Sequence[float]]) -> Column:
     """``struct(d, c)``: squared distance to and index of the nearest centroid, ties to the lowest index.
 
@@ -169,13 +157,16 @@ def prepare_features(
 ) -> ScaledInput:
     """Assemble, fit the scaler once and persist the scaled vectors for any number of fits."""
     cols = list(features)
+    feature_names = list(names) if names else [f if isinstance(f, str) else f"f{i}" for i, f in enumerate(cols)]
     vec = vector_column(df, cols, "features").select("features")
+    if vec.isEmpty():
+        scaling = Scaling(means=[0.0] * len(cols), scales=[1.0] * len(cols))
+        return ScaledInput(vectors=vec.withColumnRenamed("features", "scaled"), scaling=scaling, names=feature_names)
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=center, withStd=scale).fit(vec)
     d = len(cols)
     means = [float(x) for x in scaler.mean.toArray()] if center else [0.0] * d
     scales = [float(x) for x in scaler.std.toArray()] if scale else [1.0] * d
     scaled = scaler.transform(vec).select("scaled").persist(StorageLevel.MEMORY_AND_DISK)
-    feature_names = list(names) if names else [f if isinstance(f, str) else f"f{i}" for i, f in enumerate(cols)]
     return ScaledInput(vectors=scaled, scaling=Scaling(means=means, scales=scales), names=feature_names)
 
 
@@ -191,24 +182,30 @@ def train_kmeans(
 
     k-means|| can return fewer than k centres when a few far outliers dominate
     its sampling. Then the start is retried, deterministically from the seed,
-    with more initialisation steps and finally random distinct rows; fewer than k
-    centres remain only when the data has fewer than k distinct points.
+    with more initialisation steps and random distinct rows. Centres that are still
+    missing become the points farthest from all others, one after the other, so fewer
+    than k remain only when the data has fewer than k distinct points.
     """
-    attempts = [("k-means||", 2, seed), ("k-means||", 8, seed + 1), ("random", 2, seed + 2), ("random", 2, seed + 3)]
     best: list[list[float]] = []
-    for mode, steps, s in attempts:
-        km = KMeans(
-            k=k, seed=s, maxIter=max_iter, tol=tol, initMode=mode, initSteps=steps, featuresCol="scaled",
-            predictionCol="p",
-        )
-        centres = sorted([float(x) for x in c] for c in km.fit(prepared.vectors).clusterCenters())
-        if len(centres) > len(best):
-            best = centres
-        if len(best) >= k:
-            break
-        distinct = prepared.vectors.select(vector_to_array("scaled").alias("v")).distinct().limit(k).count()
-        if len(best) >= distinct:
-            break
+    if not prepared.vectors.isEmpty():
+        for mode, steps, s in [("k-means||", 2, seed), ("k-means||", 8, seed + 1), ("random", 2, seed + 2)]:
+            km = KMeans(
+                k=k, seed=s, maxIter=max_iter, tol=tol, initMode=mode, initSteps=steps, featuresCol="scaled",
+                predictionCol="p",
+            )
+            centres = sorted([float(x) for x in c] for c in km.fit(prepared.vectors).clusterCenters())
+            if len(centres) > len(best):
+                best = centres
+            if len(best) >= k:
+                break
+        points = prepared.vectors.select(vector_to_array("scaled").alias("v"))
+        values = [f"v[{i}]" for i in range(len(prepared.names))]
+        while len(best) < k:
+            far = points.select(nearest(values, best)["d"].alias("d"), "v").agg(F.max(F.struct("d", "v")).alias("far"))
+            found = far.first()["far"]
+            if not found["d"]:
+                break
+            best = sorted([*best, [float(x) for x in found["v"]]])
     return ClusterModel(features=prepared.names, scaling=prepared.scaling, centroids=best, seed=seed)
 
 

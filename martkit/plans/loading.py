@@ -119,7 +119,7 @@ def _stage_done(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def _once(spark: SparkSession, run: str, stage: str, write: Callable[[str], None]) -> str:
+def once(spark: SparkSession, run: str, stage: str, write: Callable[[str], None]) -> str:
     """Folder that a stage has written completely, running ``write`` unless an earlier call finished it.
 
     Every attempt writes to a folder of its own and is recorded after all of its writes, so
@@ -133,25 +133,22 @@ def _once(spark: SparkSession, run: str, stage: str, write: Callable[[str], None
     return spark.read.schema("folder string").json(record).first()["folder"]
 
 
-def load_cluster_publish(
+def run_chain(
     spark: SparkSession,
     store: str,
     file: str,
+    run: str,
     *,
     file_format: str = "csv",
     table: str = RAW_TABLE,
     namespace: str = DEFAULT_NAMESPACE,
     predictions: str = PREDICTION_TABLE,
-    run: str | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Load the file, build the mart, cluster it and publish the labels, restartable by stage.
+    """Load the file, build the mart, cluster it and publish the labels; returns the mart rows of this run.
 
-    Every call loads its file anew, unless ``run`` names the run folder of a stopped call:
-    then finished stages are skipped and the first unfinished one starts over. The mart and
-    the labels are also written as CSV, next to their Parquet rows.
+    Stages that ``run`` records as finished are skipped, and the first unfinished one starts over.
     """
-    run = run or f"{store}/_runs/{namespace}-{table}-{uuid.uuid4().hex[:12]}"
     raw = raw_table(spark, store, namespace, table)
     out = prediction_table(spark, store, namespace, predictions)
 
@@ -163,13 +160,37 @@ def load_cluster_publish(
         rows = spark.read.parquet(f"{mart}/rows")
         labelled, _ = cluster_products(Mart(rows=rows, labelled=rows, dictionary=rows, fill=None), seed=seed)
         labelled.write.parquet(f"{folder}/rows")
+        rows.unpersist()
         export_csv(spark.read.parquet(f"{folder}/rows"), f"{folder}/csv", "labelled products")
 
-    _once(spark, run, "loaded", lambda _: ingest(raw, read_ingest_file(spark, file, file_format)))
-    mart = _once(spark, run, "mart", write_mart)
-    labelled = _once(spark, run, "labelled", write_labelled)
-    _once(spark, run, "published", lambda _: publish(out, spark.read.parquet(f"{labelled}/rows")))
-    return out.read()
+    once(spark, run, "loaded", lambda _: ingest(raw, read_ingest_file(spark, file, file_format)))
+    mart = once(spark, run, "mart", write_mart)
+    labelled = once(spark, run, "labelled", write_labelled)
+    once(spark, run, "published", lambda _: publish(out, spark.read.parquet(f"{labelled}/rows")))
+    return spark.read.parquet(f"{mart}/rows")
+
+
+def load_cluster_publish(
+    spark: SparkSession,
+    store: str,
+    file: str,
+    *,
+    table: str = RAW_TABLE,
+    namespace: str = DEFAULT_NAMESPACE,
+    predictions: str = PREDICTION_TABLE,
+    run: str | None = None,
+    **options,
+) -> DataFrame:
+    """The whole chain from a file to the published labels, restartable by stage.
+
+    Every call loads its file anew, unless ``run`` names the run folder of a stopped call:
+    then finished stages are skipped and the first unfinished one starts over. The mart and
+    the labels are also written as CSV, next to their Parquet rows. ``options`` are those of
+    `run_chain`.
+    """
+    run = run or f"{store}/_runs/{namespace}-{table}-{uuid.uuid4().hex[:12]}"
+    run_chain(spark, store, file, run, table=table, namespace=namespace, predictions=predictions, **options)
+    return prediction_table(spark, store, namespace, predictions).read()
 
 
 def load_cluster_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
