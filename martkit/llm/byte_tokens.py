@@ -22,13 +22,19 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def merges_by_id(model: dict) -> bool:
+    """Whether a model's merges rise with the ids of what they make."""
+    made = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+    ids = [model["vocab"]["".join(m)] for m in made]
+    return ids == sorted(ids)
+
+
 def _is_plain(spec: dict) -> bool:
     """Whether a tokenizer file splits text into bytes as they are and ranks its merges by id."""
     split, model = spec["pre_tokenizer"] or {}, spec["model"]
     if spec["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or model["end_of_word_suffix"]:
         return False
-    merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
-    return merged == sorted(merged)
+    return merges_by_id(model)
 
 
 def is_byte_level(path: str) -> bool:

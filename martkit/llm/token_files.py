@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.token_pieces import TextEncoder, tokenizer_file
+from martkit.llm.token_pieces import text_encoder, tokenizer_file
 from martkit.session import run_folder
 
 # Byte lengths of the four ranks that each control byte stands for.
@@ -68,21 +68,21 @@ def write_tokens(texts: DataFrame, folder: str, tokenizer: str, end_token: int,
     others are not; rows that are equal in them keep a fixed order by their tokens. `tokenizer` is a
     file that every executor can read. Nothing but the vocabulary's ranks reaches the driver.
 
-    Texts are encoded once, into a table in a run folder of its own; ranking, sorting and packing read that.
+    Texts are encoded and packed once, into tables in a run folder of their own; ranking and sorting read those.
     """
     spark = texts.sparkSession
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder.of(tokenizer), np.array([end_token], dtype="<u4").tobytes()
+        encode_text, end = text_encoder(tokenizer), np.array([end_token], dtype="<u4").tobytes()
         for batch in batches:
-            ids = [b"".join(encoder.ids(encoder.pieces(text))) + end for text in batch["text"]]
+            ids = [encode_text(text) + end if text else end for text in batch["text"]]
             yield batch.drop(columns="text").assign(ids=ids)
 
     columns = lambda df, *more: df.select(*order, *[F.lit(None).cast(t).alias(c) for c, t in more]).schema
-    encoded_folder = f"{run_folder(spark, 'encoded')}/ids"
+    run = run_folder(spark, "encoded")
     encoded = texts.select(*order, "text").mapInPandas(encode, columns(texts, ("ids", "binary")))
-    encoded.write.option("compression", "zstd").parquet(encoded_folder)
-    encoded = spark.read.schema(encoded.schema).parquet(encoded_folder)
+    encoded.write.option("compression", "zstd").parquet(f"{run}/ids")
+    encoded = spark.read.schema(encoded.schema).parquet(f"{run}/ids")
 
     frequencies = token_frequencies(encoded).toPandas()  # a row per known token id
     ranked = frequencies.sort_values(["n", "token"], ascending=[False, True])["token"].to_numpy(dtype=np.int64)
@@ -106,8 +106,10 @@ def write_tokens(texts: DataFrame, folder: str, tokenizer: str, end_token: int,
             start = int(ends.iloc[-1]) if len(ends) else start
 
     tokens = [("n_tokens", "long"), ("control", "binary"), ("data", "binary")]
+    # Written before sorting: the ranges to sort by are found from a first look at all rows.
+    encoded.mapInPandas(pack_ranks, columns(texts, *tokens)).write.parquet(f"{run}/packed")
     (
-        encoded.mapInPandas(pack_ranks, columns(texts, *tokens))
+        spark.read.schema(columns(texts, *tokens)).parquet(f"{run}/packed")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order, "data")
         .mapInPandas(place, columns(texts, *tokens, ("part", "long"), ("start_in_part", "long")))

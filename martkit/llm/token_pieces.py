@@ -1,16 +1,22 @@
-"""Exact tokenisation of whole texts from the tokens of their pieces.
+"""Exact tokenisation of whole texts, by the fastest way that a tokenizer file allows.
 
-The supported tokenizers never form a token across certain white space, so a text's tokens are those
-of its pieces in a row. Pieces repeat endlessly, so each task encodes a piece once and looks it up
+Files of two common kinds are encoded by tiktoken. For others, a text's tokens are those of its pieces
+in a row, since no token goes across certain white space. Pieces repeat endlessly, so each task encodes a piece once and looks it up
 from then on. Texts that hold one of the tokenizer's special strings are encoded as a whole instead,
 since special strings are cut out of a text before anything else.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 from array import array
+from collections.abc import Callable
+from functools import lru_cache
+
+from martkit.llm.byte_tokens import byte_letters, byte_tokens, is_byte_level, merges_by_id
 
 # Unicode's White_Space, which tokenizers mean by \s; Python's own \s has four more characters.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -59,26 +65,17 @@ def load_tokenizer(path: str, ends: bool = False):
 
 
 class TextEncoder:
-    """Encodes texts by their pieces and remembers the pieces, for all tasks of one Python process.
+    """Encodes texts by their pieces with the tokenizer's library and remembers the pieces.
 
     The memory holds a bounded number of short pieces and starts anew when full; longer pieces are
     encoded each time.
     """
 
-    _shared: dict[str, TextEncoder] = {}
-
     def __init__(self, path: str):
         self.encode, self.special = load_tokenizer(path)
         self.whole = path.endswith(".model")
         self.known: dict[str, bytes] = {}
 
-    @classmethod
-    def of(cls, path: str) -> TextEncoder:
-        """This process's encoder for a tokenizer file."""
-        if path not in cls._shared:
-            cls._shared[path] = cls(path)
-        return cls._shared[path]
-
     def pieces(self, text: str | None) -> list[str]:
         """Splits a text (null: empty) so that its tokens are those of the pieces in a row."""
         if not text:
@@ -98,3 +95,70 @@ class TextEncoder:
             self.known.clear()
         self.known.update((p, v) for p, v in coded.items() if len(p) <= CACHED_PIECE_CHARS)
         return [coded[p] if v is None else v for p, v in zip(pieces, found, strict=True)]
+
+
+def is_common(char: str) -> bool:
+    """Whether all Unicode versions treat a character alike: it is assigned, and no newer combining mark."""
+    return unicodedata.category(char) != "Cn" and (not unicodedata.combining(char) or char < "\u0370")
+
+
+class WordEncoder:
+    """Encodes texts with a tokenizer whose words end with a mark, such as `</w>`, by tiktoken.
+
+    Texts are normalised and split into words as the file says, and a blank after each word stands for the
+    mark: the merges then take it up with the word's last byte first, just as the file's own tokens do.
+    """
+
+    MARK = "</w>"
+
+    def __init__(self, path: str, spec: dict):
+        import regex
+        import tiktoken
+
+        self.library, self.special = load_tokenizer(path)
+        self.common: set[str] = set()
+        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        letters, ranks = byte_letters(), {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in self.special:
+                word = token.removesuffix(self.MARK)
+                ranks[bytes(letters[c] for c in word) + b" " * (word != token)] = i
+        self.coder = tiktoken.Encoding(path, pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    @classmethod
+    def fits(cls, spec: dict) -> bool:
+        """Whether a tokenizer file lower-cases its texts, splits them by one pattern and marks the ends of words."""
+        kinds = lambda part, several: [p["type"] for p in (spec[part] or {}).get(several, [])]
+        return (
+            spec["model"].get("end_of_word_suffix") == cls.MARK
+            and kinds("normalizer", "normalizers") == ["NFC", "Replace", "Lowercase"]
+            and kinds("pre_tokenizer", "pretokenizers") == ["Split", "ByteLevel"]
+            and merges_by_id(spec["model"])
+        )
+
+    def __call__(self, text: str) -> list[int]:
+        # Each letter is lower-cased by itself, also a sigma that ends a word.
+        plain = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        unseen = set(plain) - self.common
+        self.common.update(filter(is_common, unseen))
+        if not unseen <= self.common or any(s in plain for s in self.special):
+            return self.library([text])[0]
+        words = self.words.findall(plain)
+        return self.coder.encode_ordinary(" ".join(words) + " ") if words else []
+
+
+@lru_cache(maxsize=None)
+def text_encoder(path: str) -> Callable[[str], bytes]:
+    """Gives a text's token ids as little-endian unsigned 32-bit integers, as the tokenizer's library does."""
+    packed = lambda ids: array("I", ids).tobytes()
+    if path.endswith(".json"):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        if WordEncoder.fits(spec):
+            encode = WordEncoder(path, spec)
+            return lambda text: packed(encode(text))
+        if is_byte_level(path):
+            tokens = byte_tokens(path)
+            return lambda text: packed(tokens.ids([text], special=True)[0])
+    pieces = TextEncoder(path)
+    return lambda text: b"".join(pieces.ids(pieces.pieces(text)))

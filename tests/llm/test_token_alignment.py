@@ -81,3 +81,19 @@ def test_ids_equal_the_tokenizer_library(files):
     assert own.ids(texts, special=True) == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     library.encode_special_tokens = True
     assert own.ids(texts) == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_encoder_of_marked_words_equals_the_library():
+    from tokenizers import Tokenizer
+
+    from martkit.llm.token_pieces import text_encoder
+
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        library, encode = Tokenizer.from_file(path), text_encoder(path)
+        texts = ["It's A  test's\n\nEND.", "ΟΔΟΣ Σ", "<|EndOfText|> x <|endoftext|>", "", "  ", "é ﬁ 12345 ... I'LL"]
+        texts += ["".join(f"{chr(c)}a {chr(c)}" for c in range(s, s + 50)) for s in range(1, 0x3000, 50)]
+        for text in texts:
+            ids = library.encode(text, add_special_tokens=False).ids
+            assert [int.from_bytes(encode(text)[i : i + 4], "little") for i in range(0, 4 * len(ids), 4)] == ids, text
+            assert len(encode(text)) == 4 * len(ids)
