@@ -51,10 +51,9 @@ def token_frequencies(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype="<u4"), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"token": seen, "n": total[seen]})
 
@@ -68,7 +67,7 @@ def write_tokens(texts: DataFrame, folder: str, tokenizer: str, end_token: int,
     others are not; rows that are equal in them keep a fixed order by their tokens. `tokenizer` is a
     file that every executor can read. Nothing but the vocabulary's ranks reaches the driver.
 
-    Texts are encoded and packed once, into tables in a run folder of their own; ranking and sorting read those.
+    Texts are encoded once, into a table in a run folder of its own; ranking, sorting and packing read that.
     """
     spark = texts.sparkSession
 
@@ -79,10 +78,10 @@ def write_tokens(texts: DataFrame, folder: str, tokenizer: str, end_token: int,
             yield batch.drop(columns="text").assign(ids=ids)
 
     columns = lambda df, *more: df.select(*order, *[F.lit(None).cast(t).alias(c) for c, t in more]).schema
-    run = run_folder(spark, "encoded")
+    encoded_folder = f"{run_folder(spark, 'encoded')}/ids"
     encoded = texts.select(*order, "text").mapInPandas(encode, columns(texts, ("ids", "binary")))
-    encoded.write.option("compression", "zstd").parquet(f"{run}/ids")
-    encoded = spark.read.schema(encoded.schema).parquet(f"{run}/ids")
+    encoded.write.option("compression", "zstd").parquet(encoded_folder)
+    encoded = spark.read.schema(encoded.schema).parquet(encoded_folder)
 
     frequencies = token_frequencies(encoded).toPandas()  # a row per known token id
     ranked = frequencies.sort_values(["n", "token"], ascending=[False, True])["token"].to_numpy(dtype=np.int64)
@@ -91,30 +90,21 @@ def write_tokens(texts: DataFrame, folder: str, tokenizer: str, end_token: int,
     vocabulary = pd.DataFrame({"token": ranked, "rank": np.arange(len(ranked))})
     spark.createDataFrame(vocabulary, "token long, rank long").coalesce(1).write.parquet(f"{folder}/vocabulary")
 
-    def pack_ranks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             packed = [pack(rank_of[np.frombuffer(ids, dtype="<u4")]) for ids in batch["ids"]]
+            n_tokens = batch["ids"].map(len) // 4
+            ends = start + n_tokens.cumsum()
             yield batch.drop(columns="ids").assign(
-                n_tokens=batch["ids"].map(len) // 4, control=[c for c, _ in packed], data=[d for _, d in packed]
+                n_tokens=n_tokens, control=[c for c, _ in packed], data=[d for _, d in packed],
+                part=part, start_in_part=ends - n_tokens,
             )
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ends = start + batch["n_tokens"].cumsum()
-            yield batch.assign(part=part, start_in_part=ends - batch["n_tokens"])
             start = int(ends.iloc[-1]) if len(ends) else start
 
-    tokens = [("n_tokens", "long"), ("control", "binary"), ("data", "binary")]
-    # Written before sorting: the ranges to sort by are found from a first look at all rows.
-    encoded.mapInPandas(pack_ranks, columns(texts, *tokens)).write.parquet(f"{run}/packed")
-    (
-        spark.read.schema(columns(texts, *tokens)).parquet(f"{run}/packed")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order, "data")
-        .mapInPandas(place, columns(texts, *tokens, ("part", "long"), ("start_in_part", "long")))
-        .write.parquet(f"{folder}/texts")
-    )
+    written = [("n_tokens", "long"), ("control", "binary"), ("data", "binary"), ("part", "long"), ("start_in_part", "long")]
+    in_order = encoded.repartitionByRange(*order).sortWithinPartitions(*order, "ids")
+    in_order.mapInPandas(pack_in_order, columns(texts, *written)).write.parquet(f"{folder}/texts")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,8 +98,9 @@ class TextEncoder:
 
 
 def is_common(char: str) -> bool:
-    """Whether all Unicode versions treat a character alike: it is assigned, and no newer combining mark."""
-    return unicodedata.category(char) != "Cn" and (not unicodedata.combining(char) or char < "\u0370")
+    """Whether Python and all Unicode versions treat a character alike: it is assigned, no newer combining
+    mark, and not one of the control characters at which only Python splits words."""
+    return not "\x1c" <= char <= "\x1f" and unicodedata.category(char) != "Cn" and (not unicodedata.combining(char) or char < "\u0370")
 
 
 class WordEncoder:
@@ -143,7 +144,8 @@ class WordEncoder:
         self.common.update(filter(is_common, unseen))
         if not unseen <= self.common or any(s in plain for s in self.special):
             return self.library([text])[0]
-        words = self.words.findall(plain)
+        # Words never go across white space, and most are letters only.
+        words = [w if w.isalpha() else " ".join(self.words.findall(w)) for w in plain.split()]
         return self.coder.encode_ordinary(" ".join(words) + " ") if words else []
 
 
