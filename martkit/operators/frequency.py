@@ -71,10 +71,7 @@ def nth_frequent(df: DataFrame, cols: Sequence[str], rank: int = 2) -> DataFrame
     picks = []
     for c in cols:
         picks.append(
-            counts.where(F.col("column_name") == c)
-            .orderBy(F.desc("row_count"), F.col("value").isNotNull(), F.col("value"))
-            .offset(rank - 1)
-            .limit(1)
+            sort_by_count(counts.where(F.col("column_name") == c), ascending=False).offset(rank - 1).limit(1)
         )
     out = picks[0]
     for p in picks[1:]:
@@ -124,7 +121,7 @@ def row_count(df: DataFrame) -> int:
 
 
 def sort_by_count(counts: DataFrame, count_col: str = "row_count", value_col: str = "value", ascending=True):
-    """Order a frequency table by its count, ties by value, ascending or descending."""
+    """Order a frequency table by its count, ascending or descending; ties by value, NULL first."""
     order = F.col(count_col).asc() if ascending else F.col(count_col).desc()
     return counts.orderBy(order, F.col(value_col))
 

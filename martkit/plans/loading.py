@@ -53,9 +53,13 @@ def prediction_table(
     return KeyedTable(spark, f"{store}/{namespace}/{name}", PREDICTIONS, PREDICTIONS_KEY)
 
 
-def read_ingest_file(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """The ingest file with the table's column names (blank and hyphenated headers renamed)."""
-    df = csv_scan(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
+def read_ingest_file(spark: SparkSession, path: str, fmt: str = "csv", multiline: bool = True) -> DataFrame:
+    """The ingest file with the table's column names (blank and hyphenated headers renamed).
+
+    A CSV file whose texts hold no line breaks can be read with ``multiline=False``: several tasks then
+    share one large file.
+    """
+    df = csv_scan(spark, path, multiline=multiline) if fmt == "csv" else spark.read.format(fmt).load(path)
     return normalize_headers(df)
 
 
@@ -140,6 +144,7 @@ def run_chain(
     run: str,
     *,
     file_format: str = "csv",
+    multiline: bool = True,
     table: str = RAW_TABLE,
     namespace: str = DEFAULT_NAMESPACE,
     predictions: str = PREDICTION_TABLE,
@@ -163,7 +168,7 @@ def run_chain(
         rows.unpersist()
         export_csv(spark.read.parquet(f"{folder}/rows"), f"{folder}/csv", "labelled products")
 
-    once(spark, run, "loaded", lambda _: ingest(raw, read_ingest_file(spark, file, file_format)))
+    once(spark, run, "loaded", lambda _: ingest(raw, read_ingest_file(spark, file, file_format, multiline)))
     mart = once(spark, run, "mart", write_mart)
     labelled = once(spark, run, "labelled", write_labelled)
     once(spark, run, "published", lambda _: publish(out, spark.read.parquet(f"{labelled}/rows")))

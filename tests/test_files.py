@@ -34,3 +34,19 @@ def test_stage_folder_reads_every_part_and_skips_markers(spark, scratch):
     assert "_SUCCESS" in files and any(f.endswith(".crc") for f in files)
     back = dataset_scan(spark, path, RAW_PRODUCTS)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_one_large_ingest_file_is_shared_by_several_tasks(spark, tables, scratch):
+    from martkit.plans.loading import read_ingest_file
+    from martkit.sources.files import csv_sink, read_table
+
+    rows = read_table(spark, tables, "selected_products").where("not coalesce(packaging, '') rlike '[\\r\\n]'")
+    path = csv_sink(rows.repartition(1), f"{scratch}/file")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        whole, shared = read_ingest_file(spark, path), read_ingest_file(spark, path, multiline=False)
+        assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+        assert sorted(map(str, whole.collect())) == sorted(map(str, shared.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
