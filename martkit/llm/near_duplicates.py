@@ -103,8 +103,11 @@ def _postings(docs: DataFrame, width: int, similarity: int, parts: int) -> DataF
     return docs.select("text").mapInPandas(read, schema)
 
 
-def _meet(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sets that share shingles of one part: pairs for rare shingles, links to one set for common ones."""
+def _meet(rows: pd.DataFrame, similarity: int) -> pd.DataFrame:
+    """Sets that share shingles of one part: pairs for rare shingles, links to one set for common ones.
+
+    Sets whose sizes differ too much to be similar make no pair.
+    """
     join = lambda column, kind: np.frombuffer(b"".join(rows[column]), dtype=kind)
     shingles, sets, sizes = join("shingles", "<u8"), join("sets", "<i8"), join("sizes", "<i4")
     order = np.lexsort((sets, shingles))
@@ -121,6 +124,8 @@ def _meet(rows: pd.DataFrame) -> pd.DataFrame:
             i, j = np.triu_indices(m, 1)
             found.append(np.stack([(runs[:, None] + i).ravel(), (runs[:, None] + j).ravel()]))
     a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), dtype=np.int64)
+    near = 100 * np.minimum(sizes[a], sizes[b]).astype(np.int64) >= similarity * np.maximum(sizes[a], sizes[b]).astype(np.int64)
+    a, b = a[near], b[near]
     pairs = pd.DataFrame({"a": sets[a], "b": sets[b], "n_a": sizes[a], "n_b": sizes[b]})
     pairs = pairs.groupby(["a", "b", "n_a", "n_b"], as_index=False).size().assign(common=False)
     common = counts > COMMON
@@ -208,14 +213,19 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY, width: int = S
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sets = materialize(_read_sets(docs, width), f"{folder}/sets")
     met = _postings(docs, width, similarity, parts).groupBy("order", "part").applyInPandas(
-        _meet, "order int, common boolean, a long, b long, n_a long, n_b long, shared long"
+        lambda rows: _meet(rows, similarity), "order int, common boolean, a long, b long, n_a long, n_b long, shared long"
     )
     met = materialize(met, f"{folder}/met")
     maybe = connected_components(_candidates(met, similarity), f"{folder}/maybe")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        roots = similar_groups(shingle_sets(rows["text"].tolist(), width), similarity)
-        ids = rows["set_id"].to_numpy()
+        found = zip(rows["set_id"], shingle_sets(rows["text"].tolist(), width), strict=True)
+        # Different texts can share a doc_id; each set is taken from its own text, once.
+        sets = {i: s for i, s in found if len(s) and _set_id(s) == i}
+        if not sets:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        roots = similar_groups([*sets.values()], similarity)
+        ids = np.array([*sets], dtype=np.int64)
         return pd.DataFrame({"a": ids, "b": ids[roots]})
 
     firsts = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))

@@ -91,6 +91,14 @@ def test_links_match_brute_force(documents):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_different_texts_with_one_id_join_no_groups(spark):
+    # Made up: id 5 stands for two texts, each of them like another document.
+    text = lambda name, n=50: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a")), (2, text("b")), (5, text("a", 49)), (5, text("b", 49))]
+    linked = near_duplicates.link_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in linked.collect()) == [(1, 1), (2, 2), (5, 1), (5, 2)]
+
+
 def test_common_shingles_lose_no_link(spark):
     # Made up: 120 near copies and 120 texts that share half of their words with them.
     passage = [f"p{i}" for i in range(100)]
