@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
@@ -25,7 +26,9 @@ from martkit.llm.url_rules import url_host
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)"
+    # Quotes count only after an equals sign; a tag cut off by the end of the page is no text.
+    r"(?P<attrs>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -51,6 +54,10 @@ NEUTRAL_NAMES = frozenset(
     " secondary section site slot text top unit wrap wrapper".split()
 )
 NEVER_BOILERPLATE = frozenset("html body main article".split())
+# Elements nested deeper are read as neighbours at this depth.
+MAX_DEPTH = 100
+# A text inside the article belongs to the host if so many different pages, and all that have its slot, share it.
+ENOUGH_PAGES = 5
 # Elements with these names hold other texts, even if each is an article element.
 OTHER_TEXTS = frozenset("comment comments disqus related".split())
 
@@ -58,6 +65,7 @@ OTHER_TEXTS = frozenset("comment comments disqus related".split())
 @dataclass
 class Element:
     label: str
+    tag: str = ""
     items: list = field(default_factory=list)  # texts as (text, in a link) and elements, in page order
 
     @property
@@ -83,6 +91,16 @@ def parse(page: str) -> Element:
     """Elements and texts of a page. Broken markup is closed as browsers do; inline tags are no elements."""
     root = Element("")
     stack, links, at = [root], 0, 0
+    open_tags: Counter[str] = Counter()
+
+    def add(label: str, tag: str) -> Element:
+        element = Element(label, tag)
+        stack[min(len(stack) - 1, MAX_DEPTH)].items.append(element)
+        return element
+
+    def close() -> None:
+        open_tags[stack.pop().tag] -= 1
+
     for m in TOKEN.finditer(page):
         if m.start() > at:
             stack[-1].items.append((html.unescape(page[at : m.start()]), links > 0))
@@ -95,17 +113,22 @@ def parse(page: str) -> Element:
         elif tag in VOID:
             stack[-1].items.append((" ", False))
         elif m["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].label.split(" ")[0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if open_tags[tag]:
+                while stack[-1].tag != tag:
+                    close()
+                close()
                 links = 0
+                if len(stack) > MAX_DEPTH + 1:  # what follows comes after the closed element
+                    last = stack.pop()
+                    stack.append(add(last.label, last.tag))
         else:
-            while stack[-1].label.split(" ")[0] in CLOSES.get(tag, {"p"} if tag in IN_PARAGRAPH_ENDS else ()):
-                stack.pop()
-            names = known_names(" ".join("".join(n) for n in NAMES.findall(m["attrs"])))
-            element = Element(" ".join([tag, *names]))
-            stack[-1].items.append(element)
-            stack.append(element)
+            while stack[-1].tag in CLOSES.get(tag, {"p"} if tag in IN_PARAGRAPH_ENDS else ()):
+                close()
+            label = " ".join([tag, *known_names(" ".join("".join(n) for n in NAMES.findall(m["attrs"])))])
+            if len(stack) > MAX_DEPTH + 1 and _is_boilerplate(stack[-1].label, True):
+                label = stack[-1].label
+            stack.append(add(label, tag))
+            open_tags[tag] += 1
     if at < len(page):
         stack[-1].items.append((html.unescape(page[at:]), links > 0))
     return root
@@ -127,8 +150,8 @@ def fold(children: list[Element]) -> list[tuple[tuple[str, ...], list[list[Eleme
 
 
 # A wrapper is [slot, groups]; a slot is [characters, characters in links, a hash of the text or None if
-# it varies, a hash of the page or None if different pages have the slot]; a group is [labels, repeated,
-# optional, wrapper per label].
+# it varies, hashes of different pages that have the slot, ENOUGH_PAGES at most]; a group is [labels,
+# repeated, optional, wrapper per label].
 
 
 def _digest(text: str) -> int:
@@ -150,7 +173,7 @@ def page_digest(page: Element) -> int:
 def wrap(element: Element, page: int) -> list:
     """The wrapper of a single page or element; `page` is the page's digest."""
     text = " ".join(" ".join(t for t, _ in element.texts).split())
-    slot = [len(text), sum(len(t.strip()) for t, link in element.texts if link), _digest(text) if text else 0, page]
+    slot = [len(text), sum(len(t.strip()) for t, link in element.texts if link), _digest(text) if text else 0, [page]]
     groups = [
         [list(labels), len(members) > 1, False, [reduce(merge, (wrap(e, page) for e in column)) for column in zip(*members, strict=True)]]
         for labels, members in fold(element.children)
@@ -160,14 +183,16 @@ def wrap(element: Element, page: int) -> list:
 
 def merge(a: list, b: list) -> list:
     """The wrapper that fits whatever one of two wrappers fits."""
-    same = [x if x == y else None for x, y in zip(a[0][2:], b[0][2:], strict=True)]
-    return [[a[0][0] + b[0][0], a[0][1] + b[0][1], *same], _align(a[1], b[1])]
+    text = a[0][2] if a[0][2] == b[0][2] else None
+    pages = a[0][3] if a[0][3] == b[0][3] else sorted({*a[0][3], *b[0][3]})[:ENOUGH_PAGES]
+    return [[a[0][0] + b[0][0], a[0][1] + b[0][1], text, pages], _align(a[1], b[1])]
 
 
 def _align(a: list, b: list) -> list:
     """Longest common order of two lists of groups; what only one of them has becomes optional."""
-    if [g[0] for g in a] == [g[0] for g in b]:
-        return [_join(x, y) for x, y in zip(a, b, strict=True)]
+    start = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x[0] != y[0]), min(len(a), len(b)))
+    if start:
+        return [_join(x, y) for x, y in zip(a[:start], b[:start], strict=True)] + _align(a[start:], b[start:])
     common = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
@@ -235,13 +260,17 @@ def page_layout(page: Element) -> str:
 def article_slots(wrapper: list, layout: str) -> list:
     """[slot is wanted, [labels, optional, the same per label]...] for the wrapper of a host's pages of one layout.
 
-    Wanted are the slots inside an article element. Pages without any are judged by their slots: wanted
-    are those that are not mostly links, unless different pages have the same text there.
+    Wanted are the slots inside an article element, but not those where many different pages have one and
+    the same text. Pages without an article element are judged by their slots alone: wanted are those that
+    are not mostly links, unless different pages have the same text there.
     """
 
     def choose(w: list, inside: bool, around: list[str]) -> list:
-        chars, link_chars, text, page = w[0]
-        wanted = inside if layout else 2 * link_chars <= chars and (text is None or page is not None)
+        chars, link_chars, text, pages = w[0]
+        if layout:
+            wanted = inside and not (text and len(pages) == ENOUGH_PAGES)
+        else:
+            wanted = 2 * link_chars <= chars and (text is None or len(pages) == 1)
         groups = []
         for labels, _, optional, inners in w[1]:
             chosen = []

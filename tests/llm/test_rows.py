@@ -91,6 +91,23 @@ def test_long_notices_are_dropped_and_copies_kept(spark):
     assert main_texts(spark, [copy, copy]) == ["Title\nText\n" + ("long " * 200).strip()] * 2
 
 
+def test_a_notice_inside_the_article_is_found_by_alignment(spark):
+    page = "<article><h1>Title {0}</h1><div>Join our club today</div><p>Text {0}</p><p>more</p></article>"
+    assert main_texts(spark, [page.format(i) for i in range(6)]) == [f"Title {i}\nText {i}\nmore" for i in range(6)]
+    assert main_texts(spark, [page.format(i) for i in (1, 2)])[0] == "Title 1\nJoin our club today\nText 1\nmore"
+
+
+def test_broken_pages_are_read_in_full_and_in_time(spark):
+    # Made up: markup that is nested very deeply, never closed, or has stray quotes.
+    deep = "<div>a" * 10_000 + "<nav><p>menu</p></nav>" + "b</div>" * 10_000
+    pages = [f"<article>{deep}</article>", "<article><p don't>It isn't here</p></article>", "<article>start" + "<div " * 200_000]
+    pages += ["<article>" + "<div>c</i></p></li>" * 50_000, "<article><p title='a > b' class=x>in</p><p title=\"open>out</p></article>"]
+    texts = main_texts(spark, pages)
+    assert texts[0].split("\n") == ["a"] * 10_000 + ["b"] * 10_000
+    assert texts[1:3] == ["It isn't here", "start"]
+    assert texts[3].split("\n") == ["c"] * 50_000 and texts[4] == "in\nout"
+
+
 def test_every_source_stays_within_a_block_of_its_weight():
     parts = {"a": 500, "b": 300, "c": 199, "d": 1}
     seen = Counter()
