@@ -36,12 +36,12 @@ def test_rules_on_lines_and_letters(spark):
         "few_letters": " ".join(f"{i}12" for i in range(40)),
         "bullet_list": "\n".join(f"- {line(i)}" for i in range(6)),
         "cut_off_lines": "\n".join(f"{line(i)}..." for i in range(6)),
-        "repeated_lines": "\n".join([*map(line, range(2)), "same", "same", "same", "same"]),
+        "repeated_lines": "\n".join([*map(line, range(2)), *["same"] * 5]),
         None: "\n".join(map(line, range(6))),
     }
     rows = spark.createDataFrame([*texts.items()], "broken string, text string")
     found = rows.select("broken", quality.first_broken(quality.QUALITY_RULES, rows.text).alias("found")).collect()
-    assert all(r.broken == r.found for r in found)
+    assert [r.found for r in found] == [r.broken for r in found]
 
 
 def test_quality_filter_keeps_columns_and_clean_text(documents):
