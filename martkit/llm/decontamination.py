@@ -1,9 +1,9 @@
 """Benchmark decontamination: find where documents repeat runs of words from test items.
 
-Multi-pattern search with shifts: of a run of ten words, every ninth word pair of a document must lie
-inside. So only every ninth pair is looked up; if no test item has it, no run can cover that place and
-the search moves on. Around a known pair, the runs that could cover it are looked up by hash, and those
-found are compared word by word.
+Multi-pattern search after Wu and Manber, on words instead of characters. A table says for every word pair
+of the test items how far the search may move on when a run would have to end with that pair; after a pair
+that no item has, it skips almost a whole run. Where it may not move on, a run could end: the bucket of
+test runs with the same last words is looked up, and those found are compared word by word.
 """
 
 from __future__ import annotations
@@ -20,12 +20,8 @@ from martkit.llm.words import LETTERS_AND_DIGITS, chunks, hash_windows, hash_win
 
 WINDOW = 10
 ITEM_BLOCK_CHARS = 4_000_000
-
-
-def _member(values: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Which values occur in a sorted table."""
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return table[at] == values
+# Places that one cursor of the search covers.
+STRETCH = 256
 
 
 @dataclass
@@ -33,35 +29,76 @@ class Patterns:
     """The windows of some test items that have one length in words."""
 
     width: int
-    items: dict[bytes, set[str]] = field(default_factory=dict)  # items by the words of a window
+    items: list[tuple[str | None, list[bytes]]] = field(default_factory=list)  # id and words of each item
     hashes: list[np.ndarray] = field(default_factory=list)
-    blocks: list[np.ndarray] = field(default_factory=list)
 
     @property
     def block(self) -> int:
         return min(2, self.width)
 
+    @property
+    def reach(self) -> int:
+        """From the begin of a window to that of its last block."""
+        return self.width - self.block
+
     def add(self, item: str | None, words: list[bytes], hashes: np.ndarray) -> None:
-        for i in range(len(words) - self.width + 1):
-            self.items.setdefault(b" ".join(words[i : i + self.width]), set()).update([item] if item is not None else [])
-        self.hashes.append(hash_windows(hashes, self.width))
-        self.blocks.append(hash_windows(hashes, self.block))
+        self.items.append((item, words))
+        self.hashes.append(hashes)
 
     def close(self) -> Patterns:
-        self.hashes, self.blocks = np.unique(np.concatenate(self.hashes)), np.unique(np.concatenate(self.blocks))
+        """Build the shift table and the buckets."""
+        blocks = [hash_windows(h, self.block) for h in self.hashes]
+        # A block this far into an item lies at most so far into a window.
+        shifts = np.concatenate([np.maximum(self.reach - np.arange(len(b)), 0) for b in blocks])
+        blocks = np.concatenate(blocks)
+        order = np.lexsort((shifts, blocks))
+        self.blocks, first = np.unique(blocks[order], return_index=True)
+        self.shifts = shifts[order][first]
+        begins = [np.arange(len(h) - self.width + 1) for h in self.hashes]
+        keys = np.concatenate([self._bucket_keys(h, b) for h, b in zip(self.hashes, begins, strict=True)])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.begins = keys[order], np.concatenate(begins)[order]
+        self.owners = np.repeat(np.arange(len(begins)), [len(b) for b in begins])[order]
+        self.hashes = []
         return self
 
-    def starts(self, hashes: np.ndarray, text_of: np.ndarray) -> np.ndarray:
-        """Where runs of words begin that hash like a window and lie within one text."""
-        step, last = self.width - self.block + 1, len(hashes) - self.width
-        if last < 0:
-            return np.empty(0, dtype=np.int64)
-        probes = np.arange(step - 1, len(hashes) - self.block + 1, step)
-        probes = probes[_member(hash_windows_at(hashes, probes, self.block), self.blocks)]
-        starts = (probes[:, None] - np.arange(step)[::-1]).ravel()
-        starts = starts[(starts >= 0) & (starts <= last)]
-        starts = starts[text_of[starts] == text_of[starts + self.width - 1]]
-        return starts[_member(hash_windows_at(hashes, starts, self.width), self.hashes)]
+    def _bucket_keys(self, hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Order of the buckets: the hash of a window's last block, then that of the whole window."""
+        last, whole = hash_windows_at(hashes, begins + self.reach, self.block), hash_windows_at(hashes, begins, self.width)
+        return (last >> np.uint64(32) << np.uint64(32)) | (whole >> np.uint64(32))
+
+    def possible_begins(self, hashes: np.ndarray) -> np.ndarray:
+        """Where windows may begin, by the shift table. Stretches of the text are searched side by side."""
+        n = len(hashes) - self.block + 1
+        at = np.arange(self.reach, n, STRETCH)
+        stop, found = np.minimum(at + STRETCH, n), [np.empty(0, dtype=np.int64)]
+        while len(at):
+            blocks = hash_windows_at(hashes, at, self.block)
+            known = np.minimum(np.searchsorted(self.blocks, blocks), len(self.blocks) - 1)
+            shifts = np.where(self.blocks[known] == blocks, self.shifts[known], self.reach + 1)
+            found.append(at[shifts == 0] - self.reach)
+            at = at + np.maximum(shifts, 1)
+            at, stop = at[at < stop], stop[at < stop]
+        return np.concatenate(found)
+
+    def candidates(self, hashes: np.ndarray, text_of: np.ndarray) -> Iterator[tuple[int, range]]:
+        """(begin in the text, places in the buckets) of runs that lie within one text and may be a window."""
+        begins = self.possible_begins(hashes)
+        begins = begins[text_of[begins] == text_of[begins + self.width - 1]]
+        keys = self._bucket_keys(hashes, begins)
+        first, last = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
+        for i in np.flatnonzero(first < last):
+            yield int(begins[i]), range(first[i], last[i])
+
+    def matching_items(self, words: list[bytes], places: range) -> list[str | None]:
+        """Ids of the items that hold exactly these words at one of the places."""
+        found = []
+        for place in places:
+            item, own = self.items[self.owners[place]]
+            begin = self.begins[place]
+            if own[begin : begin + self.width] == words:
+                found.append(item)
+        return found
 
 
 def build_patterns(items: list[tuple[str | None, str | None]], window: int) -> list[Patterns]:
@@ -88,13 +125,13 @@ def _search(patterns: list[Patterns], batch: pd.DataFrame) -> pd.DataFrame:
         hits = [list(batch["hit_spans"].iloc[first + k]) for k in range(len(texts))]
         names = [set(batch["items"].iloc[first + k]) for k in range(len(texts))]
         for p in patterns:
-            for at in p.starts(hashes, text_of):
-                window = b" ".join(joined[starts[i] : ends[i]].tobytes() for i in range(at, at + p.width))
-                if window in p.items:
+            for at, places in p.candidates(hashes, text_of):
+                matching = p.matching_items([joined[starts[i] : ends[i]].tobytes() for i in range(at, at + p.width)], places)
+                if matching:
                     k = text_of[at]
                     begin = int(at - begins[k])
                     hits[k].append((begin, begin + p.width))
-                    names[k] |= p.items[window]
+                    names[k].update(item for item in matching if item is not None)
         n_words += counts.tolist()
         spans += [_merged(h) for h in hits]
         items += [sorted(x) for x in names]
