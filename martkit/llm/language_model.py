@@ -66,6 +66,7 @@ def _chunked(docs: DataFrame) -> DataFrame:
                                 "chunk": [made],
                                 "tuning": [bool(tuning)],
                                 "doc_ids": [own["doc_id"].to_numpy(dtype=np.int64)],
+                                "unnamed": [own["unnamed"].to_numpy(dtype=bool)],
                                 "held_out": [(own["fold"] == HELD_OUT_FOLD).to_numpy()],
                                 "sizes": [counts.astype(np.int64) + 1],
                                 "words": [known.tobytes()],
@@ -74,9 +75,12 @@ def _chunked(docs: DataFrame) -> DataFrame:
                         )
                         made, held, size, first = made + 1, [], 0, done
 
-    schema = "chunk long, tuning boolean, doc_ids array<long>, held_out array<boolean>, sizes array<long>, words binary, numbers binary"
+    schema = "chunk long, tuning boolean, doc_ids array<long>, unnamed array<boolean>, held_out array<boolean>, sizes array<long>, words binary, numbers binary"
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS, F.lit(HELD_OUT_FOLD)).cast("int")
-    return docs.select("doc_id", "text", fold.alias("fold")).mapInPandas(read, schema)
+    # A null among whole numbers would turn all of them into floats in pandas.
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id")
+    rows = docs.select(doc_id, F.col("doc_id").isNull().alias("unnamed"), "text", fold.alias("fold"))
+    return rows.mapInPandas(read, schema)
 
 
 class Chunk:
@@ -86,7 +90,8 @@ class Chunk:
         self.words, numbers = np.frombuffer(row["words"], dtype="<u8"), np.frombuffer(zlib.decompress(row["numbers"]), dtype="<u4")
         self.numbers = numbers.astype(np.int64)
         self.sizes = np.array(row["sizes"], dtype=np.int64)
-        self.doc_ids, self.held_out = np.array(row["doc_ids"]), np.array(row["held_out"], dtype=bool)
+        self.doc_ids = pd.arrays.IntegerArray(np.array(row["doc_ids"], dtype=np.int64), np.array(row["unnamed"], dtype=bool))
+        self.held_out = np.array(row["held_out"], dtype=bool)
         self.before = np.r_[np.searchsorted(self.words, END), self.numbers[:-1]]
         pairs, self.pair_numbers = np.unique(self.before * len(self.words) + self.numbers, return_inverse=True)
         left, right = np.divmod(pairs, len(self.words))
@@ -185,7 +190,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Returns doc_id, held_out (crc32 of the id as text, modulo 10, is 0), n_tokens (words and one end),
     n_known (tokens seen in training), train_tokens, base_score (log10 probability under smoothed word
     counts alone) and score (log10 probability under the mixed model). Words are separated by blanks,
-    A-Z lower-cased; a null text has only its end. Columns other than doc_id and text are ignored.
+    A-Z lower-cased; a null text has only its end. A row without
+    doc_id keeps none and is held out; repeated rows are scored, and learned from, one by one. Columns other than doc_id and text are ignored.
     """
     spark = docs.sparkSession
     folder, parts = run_folder(spark, "language-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))

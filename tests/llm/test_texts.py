@@ -180,3 +180,11 @@ def test_empty_tables(no_documents, bpe):
     assert near_duplicates.link_documents(no_documents).count() == 0
     assert decontamination.contamination_report(no_documents, benchmark).count() == 0
     assert language_model.score_texts(no_documents).count() == 0
+
+
+def test_language_model_keeps_ids_beside_null(spark):
+    large = 2**60 + 1
+    docs = spark.createDataFrame([(large, "a b"), (None, "a c"), (0, "b"), (large, "a b")], "doc_id long, text string").coalesce(1)
+    rows = language_model.score_texts(docs).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in rows) == [(False, 0), (False, large), (False, large), (True, 0)]
+    assert all(r.held_out for r in rows if r.doc_id is None)
