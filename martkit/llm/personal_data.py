@@ -76,11 +76,16 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"{SPACE}+"), "")
 
 
-def _context(before: Column) -> Column:
-    """The last words before an identifier, lower-cased; null if it has too few or is joined to them."""
+def _context(before: Column, opens_text: Column) -> Column:
+    """The last words before an identifier, lower-cased; null if it has too few or is joined to them.
+
+    What stands before may begin inside a word, after an earlier identifier or where it is cut to its last
+    characters. The rest of such a word is none.
+    """
     tail = F.right(before, F.lit(CONTEXT_CHARS))
+    whole = (opens_text & (F.length(before) <= CONTEXT_CHARS)) | F.rlike(tail, F.lit(f"^{SPACE}"))
     last = _let(_words(tail), lambda w: F.when(
-        F.size(w) >= CONTEXT_WORDS, F.array_join(F.slice(w, -CONTEXT_WORDS, CONTEXT_WORDS), " ")
+        F.size(w) >= CONTEXT_WORDS + F.when(whole, 0).otherwise(1), F.array_join(F.slice(w, -CONTEXT_WORDS, CONTEXT_WORDS), " ")
     ))
     return F.when(F.rlike(tail, F.lit(f"{SPACE}$")), F.lower(last))
 
@@ -88,23 +93,24 @@ def _context(before: Column) -> Column:
 def _matches(text: Column, kind: str, form: str) -> Column:
     """All matches of a form in text order: how far each is from the one before, its length and context."""
     own = lambda m: F.regexp_replace(m, "[^A-Za-z0-9]+$", "") if kind == "other" else m
-    one = lambda before, m: F.struct(
+    one = lambda before, m, i: F.struct(
         F.lit(kind).alias("kind"),
         F.length(before).alias("gap"),
         F.length(m).alias("taken"),
         F.length(own(m)).alias("size"),
         _passes(kind, m).alias("passes"),
-        _context(before).alias("context"),
+        _context(before, i == 0).alias("context"),
         F.xxhash64(F.lower(own(m))).alias("identifier"),
     )
     between = F.split(text, form, -1)
-    return _let(F.regexp_extract_all(text, F.lit(form), F.lit(0)), lambda ms: F.when(F.size(ms) > 0, F.zip_with(between, ms, one)))
+    placed = lambda ms: _let(between, lambda bs: F.transform(ms, lambda m, i: one(F.get(bs, i), m, i)))
+    return _let(F.regexp_extract_all(text, F.lit(form), F.lit(0)), lambda ms: F.when(F.size(ms) > 0, placed(ms)))
 
 
 def find_identifiers(texts: DataFrame) -> DataFrame:
     """(row, kind, start, end, context, identifier): all that has a known form, and as `other` what else
     looks like an identifier and shares no character with those. `texts` has row and matches."""
-    every = texts.select("row", F.posexplode("matches").alias("at", "m")).select("row", "at", "m.*").where("taken is not null")
+    every = texts.select("row", F.posexplode("matches").alias("at", "m")).select("row", "at", "m.*")
     before = Window.partitionBy("row", "kind").orderBy("at")
     start = F.sum(F.col("gap") + F.col("taken")).over(before) - F.col("taken")
     placed = every.withColumn("start", start).withColumn("end", F.col("start") + F.col("size")).where("passes")

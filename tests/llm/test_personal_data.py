@@ -81,3 +81,9 @@ def test_contexts_lead_to_identifiers_of_unknown_form(spark):
             start = text.index("0171")
             own = [f"phone:{start}:{start + len('0171/555-0100')}"]
         assert found[i] == ",".join(own), text
+
+
+def test_rests_of_words_between_identifiers_are_no_context(spark):
+    # Made-up log lines: ", from" follows an address without a blank, so it is no pair of words of any text.
+    texts = [f"10.0.0.{n}, from 10.0.1.{n}" for n in range(8)] + [f"{'x' * 300} from 10.0.2.{n}" for n in range(8)]
+    assert_base(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
