@@ -39,11 +39,11 @@ STREAM_ORDER = ["_updated_at", "_seq"]
 
 
 def read_feed(spark: SparkSession, folder: str, pattern: str = "product_updates.parquet", max_files: int | None = None):
-    """The change feed as a stream of the Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(PRODUCT_UPDATES).option("pathGlobFilter", pattern)
+    """The change feed as a stream of what matches ``pattern`` in ``folder``: Parquet files, or folders of them."""
+    reader = spark.readStream.schema(PRODUCT_UPDATES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")  # in braces, as only a pattern may name single files
 
 
 def dedupe(stream: DataFrame) -> DataFrame:
@@ -323,8 +323,7 @@ def stream_score_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = saved.assign(rows, MART_FEATURES).select("seq", "id", "prediction")
     out = f"{run}/scores"
     run_to_end(scored.writeStream.format("parquet").option("path", out), f"{run}/_chk")
-    return spark.read.parquet(out)
-
+    return spark.read.schema(scored.schema).parquet(out)
 
 
 # Reference SQL (DuckDB dialect) over views named like the input tables.

@@ -137,3 +137,15 @@ def test_changes_delivered_newest_first_are_all_kept(spark, tables, scratch):
     assert rows(passed.select("seq")) == rows(distinct.select("seq"))
     assert hourly.agg(F.sum("changes")).first()[0] == distinct.count()
     assert rows(late.select("seq")) == rows(distinct.where(is_late()).select("seq"))
+
+
+def test_a_feed_may_be_a_folder_of_files(spark, tables, scratch):
+    from martkit.streaming.feed import stream_dedupe_changes_job, stream_score_changes_job
+
+    for name, files in (("product_updates", 3), ("raw_products", 2)):
+        read_table(spark, tables, name).repartition(files).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    changes = read_table(spark, tables, "product_updates").distinct()
+    assert rows(stream_dedupe_changes_job(spark, scratch)) == rows(changes)
+    scored = stream_score_changes_job(spark, scratch)
+    expected = stream_score_changes_job(spark, tables)
+    assert scored.count() > 0 and rows(scored.select("seq", "id")) == rows(expected.select("seq", "id"))
