@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.token_pieces import text_encoder, tokenizer_file
+from martkit.llm.token_pieces import largest_id, text_encoder, tokenizer_file
 from martkit.session import run_folder
 
 # Byte lengths of the four ranks that each control byte stands for.
@@ -45,13 +45,13 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks
 
 
-def token_frequencies(encoded: DataFrame) -> DataFrame:
+def token_frequencies(encoded: DataFrame, id_type: str) -> DataFrame:
     """(token, n): how often each token id occurs in `ids`, each task sending only its own sums."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype="<u4"), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype=id_type), minlength=len(total))
             found[: len(total)] += total
             total = found
         seen = np.flatnonzero(total)
@@ -65,16 +65,20 @@ def write_tokens(texts: DataFrame, folder: str, tokenizer: str, end_token: int,
 
     Each text (null: empty) ends with `end_token`. The `order` columns are stored with the tokens,
     others are not; rows that are equal in them keep a fixed order by their tokens. `tokenizer` is a
-    file that every executor can read. Nothing but the vocabulary's ranks reaches the driver.
+    file that the driver and every executor can read. Nothing but the vocabulary's ranks reaches the driver.
 
     Texts are encoded once, into a table in a run folder of its own; ranking, sorting and packing read that.
+    Ids are stored and sorted there in two bytes each where the tokenizer has no larger ones.
     """
     spark = texts.sparkSession
+    id_type = "<u2" if max(end_token, largest_id(tokenizer)) < 1 << 16 else "<u4"
+    width = np.dtype(id_type).itemsize
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode_text, end = text_encoder(tokenizer), np.array([end_token], dtype="<u4").tobytes()
+        encode_text, end = text_encoder(tokenizer), np.array([end_token], dtype=id_type).tobytes()
+        stored = lambda text: np.frombuffer(encode_text(text), dtype="<u4").astype(id_type).tobytes()
         for batch in batches:
-            ids = [encode_text(text) + end if text else end for text in batch["text"]]
+            ids = [stored(text) + end if text else end for text in batch["text"]]
             yield batch.drop(columns="text").assign(ids=ids)
 
     columns = lambda df, *more: df.select(*order, *[F.lit(None).cast(t).alias(c) for c, t in more]).schema
@@ -83,7 +87,7 @@ def write_tokens(texts: DataFrame, folder: str, tokenizer: str, end_token: int,
     encoded.write.option("compression", "zstd").parquet(encoded_folder)
     encoded = spark.read.schema(encoded.schema).parquet(encoded_folder)
 
-    frequencies = token_frequencies(encoded).toPandas()  # a row per known token id
+    frequencies = token_frequencies(encoded, id_type).toPandas()  # a row per known token id
     ranked = frequencies.sort_values(["n", "token"], ascending=[False, True])["token"].to_numpy(dtype=np.int64)
     rank_of = np.zeros(max([end_token, *ranked]) + 1, dtype="<u4")
     rank_of[ranked] = np.arange(len(ranked))
@@ -93,8 +97,8 @@ def write_tokens(texts: DataFrame, folder: str, tokenizer: str, end_token: int,
     def pack_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            packed = [pack(rank_of[np.frombuffer(ids, dtype="<u4")]) for ids in batch["ids"]]
-            n_tokens = batch["ids"].map(len) // 4
+            packed = [pack(rank_of[np.frombuffer(ids, dtype=id_type)]) for ids in batch["ids"]]
+            n_tokens = batch["ids"].map(len) // width
             ends = start + n_tokens.cumsum()
             yield batch.drop(columns="ids").assign(
                 n_tokens=n_tokens, control=[c for c, _ in packed], data=[d for _, d in packed],

@@ -64,6 +64,17 @@ def load_tokenizer(path: str, ends: bool = False):
     return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], special
 
 
+def largest_id(path: str) -> int:
+    """The largest token id that a tokenizer file can give."""
+    if path.endswith(".model"):
+        import sentencepiece
+
+        return sentencepiece.SentencePieceProcessor(model_file=path).vocab_size() - 1
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_file(path).get_vocab(with_added_tokens=True).values())
+
+
 class TextEncoder:
     """Encodes texts by their pieces with the tokenizer's library and remembers the pieces.
 

@@ -188,3 +188,9 @@ def test_language_model_keeps_ids_beside_null(spark):
     rows = language_model.score_texts(docs).collect()
     assert sorted((r.doc_id is None, r.doc_id or 0) for r in rows) == [(False, 0), (False, large), (False, large), (True, 0)]
     assert all(r.held_out for r in rows if r.doc_id is None)
+
+
+def test_small_token_ids_are_sorted_in_two_bytes_each(spark, documents, bpe, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "run_folder", lambda spark, job: f"{scratch}/{job}")
+    n_tokens = sum(r["n_tokens"] for r in token_files.encode_documents(documents, bpe).collect())
+    assert sum(len(r["ids"]) for r in spark.read.parquet(f"{scratch}/encoded/ids").collect()) == 2 * n_tokens
