@@ -184,14 +184,15 @@ def train_kmeans(
     its sampling. Then the start is retried, deterministically from the seed,
     with more initialisation steps and random distinct rows. Centres that are still
     missing become the points farthest from all others, one after the other, so fewer
-    than k remain only when the data has fewer than k distinct points.
+    than k remain only when the data has fewer than k distinct points. MLlib's solver for blocks
+    of vectors is faster, but fails when the start has fewer than k centres.
     """
     best: list[list[float]] = []
     if not prepared.vectors.isEmpty():
         for mode, steps, s in [("k-means||", 2, seed), ("k-means||", 8, seed + 1), ("random", 2, seed + 2)]:
             km = KMeans(
                 k=k, seed=s, maxIter=max_iter, tol=tol, initMode=mode, initSteps=steps, featuresCol="scaled",
-                predictionCol="p",
+                predictionCol="p", solver="row",
             )
             centres = sorted([float(x) for x in c] for c in km.fit(prepared.vectors).clusterCenters())
             if len(centres) > len(best):

@@ -29,9 +29,10 @@ def compare_delivery(table: KeyedTable, file_rows: DataFrame) -> DataFrame:
 
     NULL equals NULL and NaN equals NaN. Repeated rows of a product count once.
     """
-    rows = reduce_to_key(to_raw_rows(file_rows), RAW_KEY)
+    delivered = to_raw_rows(file_rows)
+    rows = reduce_to_key(delivered, RAW_KEY)
     values = [c for c in RAW_PRODUCTS.fieldNames() if c not in RAW_KEY]
-    stored = table.read_near(rows).select("id", F.struct(*values).alias("stored"))
+    stored = table.read_near(delivered).select("id", F.struct(*values).alias("stored"))
     same = F.struct(*values).eqNullSafe(F.col("stored"))
     return rows.join(stored, "id", "left").agg(
         F.count(F.lit(1)).alias("file_rows"),

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.operators.columns import normalize_headers, surrogate_id
 from martkit.operators.frequency import preview
@@ -133,7 +134,8 @@ def once(spark: SparkSession, run: str, stage: str, write: Callable[[str], None]
     if not _stage_done(spark, record):
         folder = f"{run}/{stage}-{uuid.uuid4().hex[:12]}"
         write(folder)
-        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").json(record)
+        spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder")).write.mode("append").json(record)
+        return folder
     return spark.read.schema("folder string").json(record).first()["folder"]
 
 
